@@ -1,0 +1,195 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs return.
+
+Each constant computes one job's result over the input tables registered as
+views under their own names. They are written independently of the Spark
+code, and the test suite compares every job with its statement.
+"""
+
+# Ticket fields typed from raw_tickets.ticket_data.
+_TYPED = r"""
+SELECT json_extract_string(ticket_data, '$.ticket_id') AS ticket_id,
+       json_extract_string(ticket_data, '$.event_id') AS event_id,
+       json_extract_string(ticket_data, '$.event_name') AS event_name,
+       json_extract_string(ticket_data, '$.venue') AS venue,
+       json_extract_string(ticket_data, '$.category') AS category,
+       CAST(json_extract_string(ticket_data, '$.price') AS DECIMAL(10,2)) AS price,
+       json_extract_string(ticket_data, '$.currency') AS currency,
+       json_extract_string(ticket_data, '$.status') AS ticket_status,
+       CAST(NULLIF(regexp_extract(json_extract_string(ticket_data, '$.purchase_timestamp'),
+            '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?$', 1), '')
+            AS TIMESTAMP) AS purchase_timestamp,
+       json_extract_string(ticket_data, '$.attendee_email_hash') AS attendee_email_hash,
+       batch_id, loaded_at, source_file, record_pos
+FROM {source}
+"""
+
+
+def _silver(source: str = "raw_tickets") -> str:
+    return f"""
+SELECT ticket_id, event_id, event_name, venue, category, price, currency, ticket_status,
+       purchase_timestamp, attendee_email_hash, batch_id, loaded_at
+FROM ({_TYPED.replace("{source}", source)}) typed
+WHERE ticket_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ticket_id
+        ORDER BY loaded_at DESC, source_file DESC NULLS LAST, record_pos DESC) = 1
+"""
+
+
+# Mean of prices rounded half-up to 6 places, then to 2 (non-negative sums).
+_ROUNDED_MEAN = """CASE WHEN count(price) > 0 THEN CAST(
+    ((2 * CAST(sum(price) * 1000000 AS HUGEINT) + count(price)) // (2 * count(price)) + 5000) // 10000
+    AS DECIMAL(18,0)) / 100 END"""
+
+
+def _revenue(silver: str) -> str:
+    return f"""
+SELECT CAST(purchase_timestamp AS DATE) AS revenue_date, event_id, event_name, category,
+       count(*) AS total_tickets, CAST(sum(price) AS DECIMAL(20,2)) AS total_revenue,
+       {_ROUNDED_MEAN} AS avg_ticket_price
+FROM ({silver}) s
+WHERE ticket_status IS NOT NULL AND ticket_status NOT IN ('cancelled', 'refunded')
+GROUP BY ALL
+"""
+
+
+SILVER_FACT_TICKETS_SQL = _silver()
+
+GOLD_FACT_REVENUE_SQL = _revenue(SILVER_FACT_TICKETS_SQL)
+
+GOLD_DIM_EVENTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY event_id NULLS FIRST, event_name NULLS FIRST, venue NULLS FIRST) AS event_key,
+       event_id, event_name, venue, TIMESTAMP '2025-11-01 00:00:00' AS created_at
+FROM (SELECT DISTINCT event_id, event_name, venue FROM ({SILVER_FACT_TICKETS_SQL}) s WHERE event_id IS NOT NULL) d
+"""
+
+SILVER_FACT_TICKETS_INCREMENTAL_SQL = SILVER_FACT_TICKETS_SQL
+
+DAILY_STATUS_COUNTS_SQL = f"""
+SELECT CAST(purchase_timestamp AS DATE) AS purchase_date, ticket_status, count(*) AS tickets,
+       CAST(sum(price) AS DECIMAL(20,2)) AS value
+FROM ({SILVER_FACT_TICKETS_SQL}) s GROUP BY ALL
+"""
+
+NOT_NULL_VIOLATIONS_SQL = f"""
+SELECT ticket_id, batch_id, loaded_at FROM ({SILVER_FACT_TICKETS_SQL}) s WHERE event_id IS NULL
+"""
+
+UNIQUE_VIOLATIONS_SQL = f"""
+SELECT event_id, count(*) AS occurrences FROM ({GOLD_DIM_EVENTS_SQL}) d
+WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+"""
+
+ACCEPTED_VALUE_VIOLATIONS_SQL = f"""
+SELECT ticket_id, category FROM ({SILVER_FACT_TICKETS_SQL}) s
+WHERE category IS NOT NULL AND category NOT IN ('VIP', 'Premium', 'Standard', 'General Admission')
+"""
+
+
+def _not_null(model: str, relation: str, column: str) -> str:
+    return f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS rule, count(*) FILTER (WHERE {column} IS NULL) AS failures FROM ({relation}) t"
+
+
+def _unique(model: str, relation: str, column: str) -> str:
+    return (f"SELECT '{model}', '{column}', 'unique', count(*) FROM (SELECT {column} FROM ({relation}) t "
+            f"WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1) u")
+
+
+def _accepted(model: str, relation: str, column: str, values: list[str]) -> str:
+    listed = ", ".join(f"'{v}'" for v in values)
+    return (f"SELECT '{model}', '{column}', 'accepted_values', count(*) FILTER (WHERE {column} IS NOT NULL "
+            f"AND {column} NOT IN ({listed})) FROM ({relation}) t")
+
+
+def _report(parts: list[str]) -> str:
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT model, column_name, rule, failures, failures = 0 AS passed FROM ({body}) r"
+
+
+DATA_CONTRACT_REPORT_SQL = _report([
+    _not_null("fact_tickets", SILVER_FACT_TICKETS_SQL, "ticket_id"),
+    _not_null("fact_tickets", SILVER_FACT_TICKETS_SQL, "event_id"),
+    _unique("fact_tickets", SILVER_FACT_TICKETS_SQL, "ticket_id"),
+    _accepted("fact_tickets", SILVER_FACT_TICKETS_SQL, "category", ["VIP", "Premium", "Standard", "General Admission"]),
+    _accepted("fact_tickets", SILVER_FACT_TICKETS_SQL, "ticket_status", ["confirmed", "pending", "cancelled", "refunded"]),
+    _accepted("fact_tickets", SILVER_FACT_TICKETS_SQL, "currency", ["USD"]),
+    _not_null("dim_events", GOLD_DIM_EVENTS_SQL, "event_key"),
+    _not_null("dim_events", GOLD_DIM_EVENTS_SQL, "event_id"),
+    _not_null("dim_events", GOLD_DIM_EVENTS_SQL, "event_name"),
+    _unique("dim_events", GOLD_DIM_EVENTS_SQL, "event_key"),
+    _unique("dim_events", GOLD_DIM_EVENTS_SQL, "event_id"),
+    _not_null("fact_revenue", GOLD_FACT_REVENUE_SQL, "revenue_date"),
+    _not_null("fact_revenue", GOLD_FACT_REVENUE_SQL, "event_id"),
+    _not_null("fact_revenue", GOLD_FACT_REVENUE_SQL, "total_tickets"),
+    _not_null("fact_revenue", GOLD_FACT_REVENUE_SQL, "total_revenue"),
+])
+
+MATERIALIZE_TABLE_SQL = GOLD_FACT_REVENUE_SQL
+
+TICKET_KEY_CHECK_SQL = f"""
+WITH k AS (
+  SELECT ticket_id, CAST(purchase_timestamp AS DATE) AS purchase_date, purchase_timestamp,
+         CASE WHEN regexp_matches(ticket_id, '^TKT-\\d{{8}}-\\d{{6,}}$')
+              THEN try_strptime(substr(ticket_id, 5, 8), '%Y%m%d')::DATE END AS key_day
+  FROM ({SILVER_FACT_TICKETS_SQL}) s)
+SELECT ticket_id, purchase_date,
+       CASE WHEN key_day IS NULL THEN 'format'
+            WHEN purchase_timestamp IS NULL THEN 'no_timestamp'
+            WHEN key_day <> purchase_date THEN 'date_mismatch' END AS problem
+FROM k WHERE key_day IS NULL OR purchase_timestamp IS NULL OR key_day <> purchase_date
+"""
+
+PAGINATE_TICKETS_SQL = f"""
+WITH m AS (
+  SELECT ticket_id, purchase_timestamp FROM ({SILVER_FACT_TICKETS_SQL}) s
+  WHERE purchase_timestamp > TIMESTAMP '2025-10-01 00:00:00' AND purchase_timestamp <= TIMESTAMP '2025-10-02 00:00:00'),
+n AS (SELECT *, row_number() OVER (ORDER BY purchase_timestamp, ticket_id) AS rn, count(*) OVER () AS total FROM m)
+SELECT ticket_id, purchase_timestamp, CAST(rn - 100 AS INTEGER) AS page_pos, total,
+       CAST(greatest(1, ceil(total / 50)) AS INTEGER) AS total_pages, 150 < total AS has_more
+FROM n WHERE rn > 100 AND rn <= 150
+"""
+
+LATE_ARRIVALS_BY_DAY_SQL = f"""
+SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS tickets,
+       count(*) FILTER (WHERE purchase_timestamp IS NOT NULL
+                        AND CAST(purchase_timestamp AS DATE) < CAST(loaded_at AS DATE)) AS late_tickets,
+       max(CAST(trunc(epoch_us(loaded_at - purchase_timestamp) / 1000000) AS BIGINT)) AS max_delay_seconds
+FROM ({SILVER_FACT_TICKETS_SQL}) s GROUP BY 1
+"""
+
+EVENT_RENAME_REPORT_SQL = f"""
+SELECT event_id, count(DISTINCT (event_name, venue)) AS variants,
+       list_sort(list_distinct(list(event_name) FILTER (WHERE event_name IS NOT NULL))) AS names,
+       count(*) AS tickets
+FROM ({SILVER_FACT_TICKETS_SQL}) s WHERE event_id IS NOT NULL
+GROUP BY event_id HAVING count(DISTINCT (event_name, venue)) > 1
+"""
+
+REVENUE_BY_EVENT_TOTAL_SQL = f"""
+SELECT event_id, sum(total_tickets) AS tickets, CAST(sum(total_revenue) AS DECIMAL(30,2)) AS revenue,
+       count(DISTINCT revenue_date) AS active_days, min(revenue_date) AS first_day, max(revenue_date) AS last_day
+FROM ({GOLD_FACT_REVENUE_SQL}) r GROUP BY event_id
+"""
+
+CATEGORY_MIX_BY_EVENT_SQL = f"""
+WITH g AS (
+  SELECT event_id, category, count(*) AS tickets, CAST(sum(price) AS DECIMAL(20,2)) AS revenue
+  FROM ({SILVER_FACT_TICKETS_SQL}) s
+  WHERE ticket_status IS NOT NULL AND ticket_status NOT IN ('cancelled', 'refunded')
+  GROUP BY ALL)
+SELECT event_id, category, tickets,
+       tickets / sum(tickets) OVER (PARTITION BY event_id) AS share, revenue
+FROM g
+"""
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH o AS ({_revenue(_silver("(SELECT * FROM raw_tickets WHERE loaded_at <= TIMESTAMP '2025-10-10 00:00:00')"))}),
+     n AS ({_revenue(_silver("(SELECT * FROM raw_tickets WHERE loaded_at <= TIMESTAMP '2025-10-11 00:00:00')"))})
+SELECT coalesce(o.revenue_date, n.revenue_date) AS revenue_date, coalesce(o.event_id, n.event_id) AS event_id,
+       coalesce(o.event_name, n.event_name) AS event_name, coalesce(o.category, n.category) AS category,
+       o.total_tickets AS old_tickets, n.total_tickets AS new_tickets,
+       o.total_revenue AS old_revenue, n.total_revenue AS new_revenue
+FROM o FULL OUTER JOIN n
+  ON o.revenue_date IS NOT DISTINCT FROM n.revenue_date AND o.event_id IS NOT DISTINCT FROM n.event_id
+ AND o.event_name IS NOT DISTINCT FROM n.event_name AND o.category IS NOT DISTINCT FROM n.category
+WHERE o.total_tickets IS DISTINCT FROM n.total_tickets OR o.total_revenue IS DISTINCT FROM n.total_revenue
+"""
