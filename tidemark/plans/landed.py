@@ -26,8 +26,9 @@ def payload_ticket_id(text: str = "ticket_data") -> Column:
 
 
 def oldest_first() -> list[Column]:
-    """Version order of landed rows: load time, file, position (ascending)."""
-    return [F.col("loaded_at").asc(), F.col("source_file").asc(), F.col("record_pos").asc()]
+    """Version order of landed rows: load time, file, position (ascending);
+    the batch id settles full ties so numbering is repeatable."""
+    return [F.col(c).asc_nulls_first() for c in ("loaded_at", "source_file", "record_pos", "batch_id")]
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:

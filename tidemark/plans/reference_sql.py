@@ -31,7 +31,7 @@ SELECT ticket_id, event_id, event_name, venue, category, price, currency, ticket
 FROM ({_TYPED.replace("{source}", source)}) typed
 WHERE ticket_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ticket_id
-        ORDER BY loaded_at DESC, source_file DESC NULLS LAST, record_pos DESC) = 1
+        ORDER BY loaded_at DESC, source_file DESC NULLS LAST, record_pos DESC, batch_id DESC NULLS LAST) = 1
 """
 
 
@@ -193,3 +193,187 @@ FROM o FULL OUTER JOIN n
  AND o.event_name IS NOT DISTINCT FROM n.event_name AND o.category IS NOT DISTINCT FROM n.category
 WHERE o.total_tickets IS DISTINCT FROM n.total_tickets OR o.total_revenue IS DISTINCT FROM n.total_revenue
 """
+
+
+# ---------------------------------------------------------------- landed records
+
+_KEY = "json_extract_string(ticket_data, '$.ticket_id')"
+
+INCREMENTAL_EXTRACT_SQL = """
+SELECT 'a' AS run, batch_id, source_file, record_pos, loaded_at, TIMESTAMP '2025-10-15 00:00:00' AS next_cursor
+FROM raw_tickets WHERE loaded_at > TIMESTAMP '2025-10-01 00:00:00' AND loaded_at <= TIMESTAMP '2025-10-15 00:00:00'
+UNION ALL
+SELECT 'b', batch_id, source_file, record_pos, loaded_at, TIMESTAMP '2025-09-05 00:00:00'
+FROM raw_tickets WHERE loaded_at > TIMESTAMP '2025-08-29 00:00:00' AND loaded_at <= TIMESTAMP '2025-09-05 00:00:00'
+"""
+
+BATCH_ROW_COUNTS_SQL = """
+SELECT a.batch_id, coalesce(c.n, 0) AS rows_loaded
+FROM (SELECT DISTINCT batch_id FROM batch_audit) a
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM raw_tickets GROUP BY batch_id) c ON a.batch_id = c.batch_id
+"""
+
+KEYLESS_REPLAYS_SQL = f"""
+SELECT source_file, record_pos, count(*) AS landings, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM raw_tickets WHERE {_KEY} IS NULL
+GROUP BY source_file, record_pos HAVING count(*) > 1
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = f"""
+SELECT {_KEY} AS ticket_id, count(*) AS deliveries, count(DISTINCT batch_id) AS batches,
+       count(DISTINCT ticket_data) AS payload_versions, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM raw_tickets WHERE {_KEY} IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+_VERSIONS = f"""
+SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY loaded_at NULLS FIRST, source_file NULLS FIRST,
+                             record_pos NULLS FIRST, batch_id NULLS FIRST) AS version
+FROM ({_TYPED.replace("{source}", "raw_tickets")}) t WHERE ticket_id IS NOT NULL
+"""
+
+TICKET_VERSION_HISTORY_SQL = f"""
+SELECT ticket_id, CAST(version AS INTEGER) AS version, loaded_at, ticket_status, price,
+       CASE WHEN version = 1 THEN false
+            ELSE (ticket_status IS DISTINCT FROM lag(ticket_status) OVER w OR price IS DISTINCT FROM lag(price) OVER w)
+       END AS changed
+FROM ({_VERSIONS}) v
+WINDOW w AS (PARTITION BY ticket_id ORDER BY version)
+"""
+
+FIRST_VS_LATEST_DIFF_SQL = f"""
+WITH v AS ({_VERSIONS}),
+e AS (SELECT ticket_id,
+             arg_min(ticket_status, version) AS first_status, arg_max(ticket_status, version) AS latest_status,
+             arg_min(price, version) AS first_price, arg_max(price, version) AS latest_price,
+             min(version) AS lo, max(version) AS hi
+      FROM v GROUP BY ticket_id)
+SELECT v1.ticket_id, v1.ticket_status AS first_status, v2.ticket_status AS latest_status,
+       v1.price AS first_price, v2.price AS latest_price
+FROM e JOIN v v1 ON v1.ticket_id = e.ticket_id AND v1.version = e.lo
+       JOIN v v2 ON v2.ticket_id = e.ticket_id AND v2.version = e.hi
+WHERE v1.ticket_status IS DISTINCT FROM v2.ticket_status OR v1.price IS DISTINCT FROM v2.price
+"""
+
+PAYLOAD_FIELD_DRIFT_SQL = """
+SELECT field_name, count(*) AS records, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded,
+       field_name IN ('ticket_id', 'event_id', 'event_name', 'venue', 'category', 'price', 'currency', 'status',
+                      'purchase_timestamp', 'attendee_email_hash') AS known
+FROM (SELECT unnest(list_distinct(json_keys(ticket_data))) AS field_name, loaded_at FROM raw_tickets) f
+GROUP BY field_name
+"""
+
+ARRIVAL_RATE_PER_INTERVAL_SQL = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, loaded_at) AS interval_start, count(*) AS records,
+       count(DISTINCT batch_id) AS batches, count(*) FILTER (WHERE {_KEY} IS NULL) AS keyless
+FROM raw_tickets WHERE loaded_at IS NOT NULL GROUP BY 1
+"""
+
+PSEUDONYMIZE_EMAILS_SQL = """
+SELECT batch_id, source_file, record_pos, loaded_at,
+       substr(sha256(json_extract_string(ticket_data, '$.attendee_email')), 1, 16) AS attendee_email_hash
+FROM raw_tickets WHERE json_extract_string(ticket_data, '$.attendee_email') IS NOT NULL
+"""
+
+FIRST_WINS_REBUILD_SQL = f"""
+SELECT batch_id, source_file, record_pos, loaded_at, ticket_id FROM (
+  SELECT *, CASE WHEN ticket_id IS NULL THEN 1 ELSE rank() OVER (PARTITION BY ticket_id
+            ORDER BY loaded_at NULLS FIRST, source_file NULLS FIRST) END AS unit_rank
+  FROM (SELECT batch_id, source_file, record_pos, loaded_at, {_KEY} AS ticket_id FROM raw_tickets) r) k
+WHERE unit_rank = 1
+"""
+
+# ---------------------------------------------------------------- staged files
+
+_BATCH_OF_PATH = """CASE WHEN position('batch_id=' IN file_path) > 0
+     THEN split_part(substr(file_path, position('batch_id=' IN file_path) + 9), '/', 1) ELSE '' END"""
+
+_KIND = """CASE json_type({v}) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+     WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END"""
+
+_DOCS = f"""
+SELECT file_path, content, try_cast(content AS JSON) AS doc,
+       {_BATCH_OF_PATH} AS batch_id
+FROM landing_files
+"""
+
+_DATA = f"""
+SELECT file_path, batch_id, doc IS NOT NULL AS parsed,
+       CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc -> '$.data') = 'ARRAY' THEN doc -> '$.data' END AS data
+FROM ({_DOCS}) d
+"""
+
+_ELEMENTS = f"""
+SELECT file_path, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS record_pos, unnest(arr) AS e
+FROM (SELECT file_path, CAST(data AS JSON[]) AS arr FROM ({_DATA}) x WHERE data IS NOT NULL) y
+"""
+
+JSON_ENVELOPE_SCAN_SQL = f"""
+SELECT file_path, doc IS NOT NULL AS parsed, CASE WHEN doc IS NOT NULL THEN {_KIND.format(v="doc")} END AS top_kind,
+       CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc -> '$.data') = 'ARRAY'
+            THEN CAST(json_array_length(doc -> '$.data') AS INTEGER) END AS data_elements
+FROM ({_DOCS}) d
+"""
+
+FLATTEN_RECORDS_SQL = f"""
+SELECT file_path, record_pos, json_extract_string(e, '$.ticket_id') AS ticket_id, {_KIND.format(v="e")} AS element_kind
+FROM ({_ELEMENTS}) el
+"""
+
+ATTACH_LINEAGE_SQL = f"""
+SELECT file_path AS source_file, {_BATCH_OF_PATH} AS batch_id, TIMESTAMP '2025-11-01 00:00:00' AS loaded_at
+FROM landing_files
+"""
+
+_PRICE_OF = """CASE WHEN abs(try_cast({t} AS DECIMAL(18,2))) < 100000000 THEN CAST(try_cast({t} AS DECIMAL(18,2)) AS DECIMAL(10,2)) END"""
+_TS_OF = r"""try_cast(NULLIF(regexp_extract({t}, '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?$', 1), '') AS TIMESTAMP)"""
+
+TYPED_RECORDS_LENIENT_SQL = f"""
+SELECT file_path, record_pos,
+       json_extract_string(e, '$.ticket_id') AS ticket_id, json_extract_string(e, '$.event_id') AS event_id,
+       json_extract_string(e, '$.event_name') AS event_name, json_extract_string(e, '$.venue') AS venue,
+       json_extract_string(e, '$.category') AS category,
+       {_PRICE_OF.replace("{t}", "json_extract_string(e, '$.price')")} AS price,
+       json_extract_string(e, '$.currency') AS currency, json_extract_string(e, '$.status') AS ticket_status,
+       {_TS_OF.replace("{t}", "json_extract_string(e, '$.purchase_timestamp')")} AS purchase_timestamp,
+       json_extract_string(e, '$.attendee_email_hash') AS attendee_email_hash
+FROM ({_ELEMENTS}) el
+"""
+
+_FAILURES = f"""
+SELECT file_path, record_pos, 'price' AS field, json_extract_string(e, '$.ticket_id') AS ticket_id,
+       CAST(e -> '$.price' AS VARCHAR) AS raw_value
+FROM ({_ELEMENTS}) el
+WHERE json_type(e -> '$.price') IS NOT NULL AND json_type(e -> '$.price') <> 'NULL'
+  AND {_PRICE_OF.replace("{t}", "json_extract_string(e, '$.price')")} IS NULL
+UNION ALL
+SELECT file_path, record_pos, 'purchase_timestamp', json_extract_string(e, '$.ticket_id'),
+       CAST(e -> '$.purchase_timestamp' AS VARCHAR)
+FROM ({_ELEMENTS}) el
+WHERE json_type(e -> '$.purchase_timestamp') IS NOT NULL AND json_type(e -> '$.purchase_timestamp') <> 'NULL'
+  AND {_TS_OF.replace("{t}", "json_extract_string(e, '$.purchase_timestamp')")} IS NULL
+"""
+
+CAST_FAILURE_QUARANTINE_SQL = f"SELECT file_path, record_pos, field, ticket_id, raw_value FROM ({_FAILURES}) f"
+
+BATCH_RECONCILIATION_SQL = f"""
+WITH f AS (SELECT batch_id, parsed, coalesce(CAST(json_array_length(data) AS BIGINT), 0) AS elements FROM ({_DATA}) d),
+s AS (SELECT batch_id, count(*) AS files, count(*) FILTER (WHERE NOT parsed) AS unreadable_files,
+             sum(elements) AS delivered FROM f GROUP BY batch_id),
+a AS (SELECT batch_id, max(record_count_expected) AS expected FROM batch_audit GROUP BY batch_id)
+SELECT s.batch_id, files, unreadable_files, CAST(delivered AS BIGINT) AS delivered, a.batch_id IS NOT NULL AS registered,
+       expected, expected - delivered AS shortfall
+FROM s LEFT JOIN a ON s.batch_id = a.batch_id
+"""
+
+LANDING_QUALITY_GATE_SQL = f"""
+WITH f AS (SELECT file_path, batch_id, (NOT parsed OR data IS NULL) AS bad,
+                  coalesce(CAST(json_array_length(data) AS BIGINT), 0) AS elements FROM ({_DATA}) d),
+c AS (SELECT file_path, count(*) AS n FROM ({_FAILURES}) x GROUP BY file_path),
+b AS (SELECT batch_id, count(*) AS files, count(*) FILTER (WHERE bad) AS bad_files,
+             sum(CASE WHEN bad THEN 0 ELSE elements END) AS records, sum(coalesce(c.n, 0)) AS cast_failures
+      FROM f LEFT JOIN c ON f.file_path = c.file_path GROUP BY batch_id)
+SELECT batch_id, files, bad_files, CAST(records AS BIGINT) AS records, CAST(cast_failures AS BIGINT) AS cast_failures,
+       CASE WHEN bad_files = 0 AND cast_failures = 0 THEN 'pass' ELSE 'quarantine' END AS verdict
+FROM b
+"""

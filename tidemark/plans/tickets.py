@@ -28,11 +28,13 @@ SILVER_COLUMNS = TYPED_TICKET_COLUMNS + ["batch_id", "loaded_at"]
 
 def newest_first():
     """Load order of ticket versions, newest first: load time, then file, then
-    position (a NULL file sorts lowest)."""
+    position (a NULL file sorts lowest); the batch id settles full ties so
+    rebuilds are repeatable."""
     return [
         F.col("loaded_at").desc_nulls_last(),
         F.col("source_file").desc_nulls_last(),
         F.col("record_pos").desc_nulls_last(),
+        F.col("batch_id").desc_nulls_last(),
     ]
 
 # Statuses that do not count as revenue.
