@@ -377,3 +377,198 @@ SELECT batch_id, files, bad_files, CAST(records AS BIGINT) AS records, CAST(cast
        CASE WHEN bad_files = 0 AND cast_failures = 0 THEN 'pass' ELSE 'quarantine' END AS verdict
 FROM b
 """
+
+
+# ---------------------------------------------------------------- orchestration state
+
+# UTC instant of ISO-8601 text: T separator, optional fraction, Z or +hh:mm; no zone means UTC.
+_ISO_INSTANT = r"""(try_cast(NULLIF(regexp_extract({t}, '^(\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}(?::\d{{2}}(?:\.\d{{1,9}})?)?)(Z|[+-]\d{{2}}:\d{{2}})?$', 1), '') AS TIMESTAMP)
+  - CASE WHEN regexp_extract({t}, '^.*([+-]\d{{2}}):(\d{{2}})$', 1) <> '' AND regexp_matches({t}, 'T.*[+-]\d{{2}}:\d{{2}}$')
+         THEN (CAST(regexp_extract({t}, '([+-]\d{{2}}):(\d{{2}})$', 1) AS INTEGER) * 60
+               + CASE WHEN starts_with(regexp_extract({t}, '([+-]\d{{2}}):(\d{{2}})$', 1), '-') THEN -1 ELSE 1 END
+                 * CAST(regexp_extract({t}, '([+-]\d{{2}}):(\d{{2}})$', 2) AS INTEGER)) * INTERVAL 1 MINUTE
+         ELSE INTERVAL 0 MINUTE END)"""
+
+
+def _instant(text: str) -> str:
+    return _ISO_INSTANT.format(t=text)
+
+
+READ_WATERMARKS_SQL = """
+SELECT e.entity_name, w.last_watermark, (w.last_watermark IS NULL OR w.last_watermark = '') AS is_backfill
+FROM (SELECT DISTINCT entity_name FROM cursor_proposals) e LEFT JOIN watermarks w ON e.entity_name = w.entity_name
+"""
+
+REGISTER_BATCHES_SQL = """
+SELECT batch_id, source_name, entity_name, stage_path, run_id, status, record_count_expected, record_count_loaded,
+       created_at, updated_at, error_message FROM batch_audit
+UNION ALL
+SELECT batch_id,
+       CASE WHEN position('.' IN entity_name) > 0 THEN split_part(entity_name, '.', 1) ELSE entity_name END,
+       entity_name,
+       CASE WHEN position('.' IN entity_name) > 0 THEN substr(entity_name, position('.' IN entity_name) + 1)
+            ELSE entity_name END || '/batch_id=' || batch_id || '/',
+       NULL, 'UPLOADED', NULL, NULL, TIMESTAMP '2025-11-01 00:00:00', TIMESTAMP '2025-11-01 00:00:00', NULL
+FROM (SELECT batch_id, arg_min(entity_name, proposal_id) AS entity_name FROM cursor_proposals GROUP BY batch_id) p
+WHERE batch_id NOT IN (SELECT batch_id FROM batch_audit WHERE batch_id IS NOT NULL)
+"""
+
+UPDATE_BATCH_STATUS_SQL = """
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY reported_at DESC, update_id DESC) AS rn
+           FROM status_updates),
+last AS (SELECT batch_id, status, error_message, reported_at FROM o WHERE rn = 1),
+cnt AS (SELECT batch_id, record_count FROM (
+          SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY reported_at DESC, update_id DESC) AS r2
+          FROM status_updates WHERE record_count IS NOT NULL) q WHERE r2 = 1)
+SELECT a.batch_id, a.source_name, a.entity_name, a.stage_path, a.run_id,
+       CASE WHEN l.batch_id IS NOT NULL THEN l.status ELSE a.status END AS status,
+       a.record_count_expected,
+       CASE WHEN l.batch_id IS NOT NULL THEN coalesce(c.record_count, a.record_count_loaded)
+            ELSE a.record_count_loaded END AS record_count_loaded,
+       a.created_at,
+       CASE WHEN l.batch_id IS NOT NULL THEN l.reported_at ELSE a.updated_at END AS updated_at,
+       CASE WHEN l.batch_id IS NOT NULL THEN l.error_message ELSE a.error_message END AS error_message
+FROM batch_audit a LEFT JOIN last l ON a.batch_id = l.batch_id LEFT JOIN cnt c ON a.batch_id = c.batch_id
+"""
+
+BATCH_READINESS_SQL = """
+WITH b AS (SELECT DISTINCT batch_id FROM cursor_proposals),
+s AS (SELECT batch_id, bool_or(status = 'BRONZE_COMPLETE') AS ready, bool_or(status = 'FAILED') AS failed
+      FROM batch_audit GROUP BY batch_id),
+err AS (SELECT batch_id, error_message FROM (
+          SELECT batch_id, error_message, row_number() OVER (PARTITION BY batch_id
+                 ORDER BY updated_at DESC NULLS LAST, error_message DESC NULLS LAST) AS rn
+          FROM batch_audit WHERE status = 'FAILED') q WHERE rn = 1)
+SELECT b.batch_id,
+       CASE WHEN s.ready THEN 'ready' WHEN s.failed THEN 'failed' ELSE 'waiting' END AS state,
+       CASE WHEN NOT coalesce(s.ready, false) AND s.failed THEN err.error_message END AS error_message
+FROM b LEFT JOIN s ON b.batch_id = s.batch_id LEFT JOIN err ON b.batch_id = err.batch_id
+"""
+
+AUDIT_TRAIL_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC, batch_id NULLS FIRST, status NULLS FIRST,
+                          record_count_expected NULLS FIRST, record_count_loaded NULLS FIRST) AS position,
+       batch_id, status, record_count_expected, record_count_loaded, created_at
+FROM batch_audit
+"""
+
+STUCK_BATCH_REPORT_SQL = """
+SELECT batch_id, entity_name, status,
+       CAST(floor(epoch_us(TIMESTAMP '2025-11-01 00:00:00' - created_at) / 1000000) AS BIGINT) AS waited_seconds
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY updated_at DESC NULLS LAST,
+                                   created_at DESC NULLS LAST, status DESC NULLS LAST) AS rn FROM batch_audit) c
+WHERE rn = 1 AND (status IS NULL OR status IN ('UPLOADED', 'PENDING'))
+  AND epoch_us(TIMESTAMP '2025-11-01 00:00:00' - created_at) > 600000000
+"""
+
+CURSOR_FRESHNESS_SQL = f"""
+SELECT entity_name, cursor_utc,
+       CAST(CAST(epoch_us(TIMESTAMP '2025-11-01 00:00:00' - cursor_utc) AS DECIMAL(24,0)) / 1000000 AS DECIMAL(18,6))
+         AS lag_seconds,
+       cursor_utc IS NOT NULL AS has_cursor
+FROM (SELECT entity_name, {_instant("last_watermark")} AS cursor_utc FROM watermarks) w
+"""
+
+_APPLICABLE = f"""
+SELECT p.*, {_instant("p.proposed_watermark")} AS instant
+FROM cursor_proposals p
+WHERE p.batch_id IN (SELECT batch_id FROM batch_audit WHERE status = 'BRONZE_COMPLETE')
+  AND {_instant("p.proposed_watermark")} IS NOT NULL
+"""
+
+ADVANCE_CURSORS_AFTER_LOAD_SQL = f"""
+WITH best AS (SELECT entity_name, arg_max(proposed_watermark, (instant, proposal_id)) AS wm,
+                     arg_max(batch_id, (instant, proposal_id)) AS bid, max(instant) AS instant
+              FROM ({_APPLICABLE}) a GROUP BY entity_name),
+cur AS (SELECT *, {_instant("last_watermark")} AS cur FROM watermarks),
+j AS (SELECT coalesce(cur.entity_name, best.entity_name) AS entity_name, cur.last_watermark, cur.last_batch_id,
+             cur.updated_at, best.wm, best.bid,
+             best.entity_name IS NOT NULL AND (cur.cur IS NULL OR best.instant > cur.cur) AS advanced
+      FROM cur FULL OUTER JOIN best ON cur.entity_name = best.entity_name)
+SELECT entity_name,
+       CASE WHEN advanced THEN wm ELSE last_watermark END AS last_watermark,
+       CASE WHEN advanced THEN bid ELSE last_batch_id END AS last_batch_id,
+       CASE WHEN advanced THEN TIMESTAMP '2025-11-01 00:00:00' ELSE updated_at END AS updated_at,
+       advanced
+FROM j
+"""
+
+CURSOR_HISTORY_SQL = f"""
+WITH a AS (SELECT * FROM ({_APPLICABLE}) x),
+s AS (SELECT a.*, w.last_watermark AS start_text, {_instant("w.last_watermark")} AS start_instant
+      FROM a LEFT JOIN watermarks w ON a.entity_name = w.entity_name),
+m AS (SELECT *, greatest(max(instant) OVER (PARTITION BY entity_name ORDER BY proposed_at, proposal_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), start_instant) AS before FROM s),
+mv AS (SELECT *, before IS NULL OR instant > before AS moved FROM m)
+SELECT proposal_id, entity_name, moved,
+       coalesce(last(CASE WHEN moved THEN proposed_watermark END IGNORE NULLS) OVER (PARTITION BY entity_name
+                ORDER BY proposed_at, proposal_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), start_text)
+         AS cursor_after
+FROM mv
+"""
+
+STATE_TABLE_CHECKS_SQL = _report([
+    _not_null("batch_audit", "SELECT * FROM batch_audit", "batch_id"),
+    _unique("batch_audit", "SELECT * FROM batch_audit", "batch_id"),
+    _accepted("batch_audit", "SELECT * FROM batch_audit", "status", ["PENDING", "UPLOADED", "BRONZE_COMPLETE", "FAILED"]),
+    _not_null("watermarks", "SELECT * FROM watermarks", "entity_name"),
+    _unique("watermarks", "SELECT * FROM watermarks", "entity_name"),
+    _not_null("cursor_proposals", "SELECT * FROM cursor_proposals", "proposed_watermark"),
+])
+
+# ---------------------------------------------------------------- generic vendor feed
+
+VENDOR_LATEST_PER_ID_SQL = """
+SELECT id, amount, created_at, loaded_at FROM vendor_records
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC NULLS LAST, amount DESC NULLS LAST,
+                           created_at DESC NULLS LAST) = 1
+"""
+
+FIRST_PER_KEY_SQL = """
+SELECT id, amount, created_at, loaded_at FROM vendor_records
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at NULLS FIRST, amount NULLS FIRST,
+                           created_at NULLS FIRST) = 1
+"""
+
+VENDOR_BUSINESS_KEYS_SQL = """
+SELECT 'VR-' || strftime(loaded_at, '%Y%m%d') || '-' || printf('%06d', row_number() OVER (
+         PARTITION BY CAST(loaded_at AS DATE)
+         ORDER BY loaded_at NULLS FIRST, id NULLS FIRST, amount NULLS FIRST, created_at NULLS FIRST)) AS business_key,
+       id, amount, created_at, loaded_at
+FROM vendor_records
+"""
+
+_ISO_SPACE_INSTANT = _ISO_INSTANT.replace("T\\d{{2}}:\\d{{2}}(?::", "[T ]\\d{{2}}:\\d{{2}}(?::").replace(
+    "'T.*[+-]", "'[T ].*[+-]")
+
+
+def _multi_format(text: str) -> str:
+    iso = _ISO_SPACE_INSTANT.format(t=text).replace(
+        "try_cast(NULLIF(regexp_extract", "try_cast(replace(NULLIF(regexp_extract").replace(
+        "', 1), '') AS TIMESTAMP)", "', 1), ''), ' ', 'T') AS TIMESTAMP)", 1)
+    us = (f"CASE WHEN regexp_matches({text}, '^\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}$') "
+          f"THEN try_strptime({text}, '%m/%d/%Y %H:%M') END")
+    day = f"CASE WHEN regexp_matches({text}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_cast({text} AS TIMESTAMP) END"
+    return f"coalesce({iso}, {us}, {day})"
+
+
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT id, loaded_at, created_at, {_multi_format("created_at")} AS created_utc,
+       created_at IS NOT NULL AND {_multi_format("created_at")} IS NULL AS bad_value
+FROM vendor_records
+"""
+
+_AMOUNT = "CASE WHEN regexp_matches(trim({t}), '^-?\\d+(\\.\\d+)?$') THEN try_cast(trim({t}) AS {ty}) END"
+_BUCKET = """CASE WHEN {a} <= 0 THEN NULL WHEN {a} <= 50 THEN 'small' WHEN {a} <= 200 THEN 'medium'
+     WHEN {a} <= 1000 THEN 'large' WHEN {a} > 1000 THEN 'enterprise' END"""
+
+BUCKETIZE_AMOUNTS_SQL = f"""
+SELECT id, loaded_at, amount, amount_value, {_BUCKET.format(a="amount_value")} AS bucket
+FROM (SELECT *, {_AMOUNT.format(t="amount", ty="DECIMAL(18,2)")} AS amount_value FROM vendor_records) v
+"""
+
+VENDOR_FEED_TRANSFORM_SQL = f"""
+SELECT id, amount_value AS amount, {_multi_format("created_at")} AS created_at,
+       {_BUCKET.format(a="amount_value")} AS revenue_bucket
+FROM (SELECT *, {_AMOUNT.format(t="amount", ty="DOUBLE")} AS amount_value FROM ({FIRST_PER_KEY_SQL}) f) v
+"""
