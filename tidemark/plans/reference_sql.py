@@ -572,3 +572,56 @@ SELECT id, amount_value AS amount, {_multi_format("created_at")} AS created_at,
        {_BUCKET.format(a="amount_value")} AS revenue_bucket
 FROM (SELECT *, {_AMOUNT.format(t="amount", ty="DOUBLE")} AS amount_value FROM ({FIRST_PER_KEY_SQL}) f) v
 """
+
+
+# ---------------------------------------------------------------- paged vendor extracts
+
+_PAGES = """
+WITH t AS (SELECT * FROM vendor_responses WHERE attempt BETWEEN 1 AND 3),
+pg AS (SELECT fetch_id, page,
+              min(attempt) FILTER (WHERE http_status = 200) AS ok_attempt,
+              min(attempt) FILTER (WHERE http_status BETWEEN 400 AND 499 AND http_status <> 429) AS fatal_attempt
+       FROM t GROUP BY fetch_id, page),
+used AS (SELECT pg.fetch_id, pg.page,
+                ok_attempt IS NOT NULL AND (fatal_attempt IS NULL OR fatal_attempt > ok_attempt) AS succeeded,
+                (SELECT min(response_id) FROM t WHERE t.fetch_id = pg.fetch_id AND t.page = pg.page
+                   AND t.http_status = 200 AND t.attempt = pg.ok_attempt) AS response_id
+         FROM pg),
+first_page AS (SELECT u.fetch_id,
+                      CAST(json_extract(try_cast(r.body AS JSON), '$.meta.total_pages') AS INTEGER) AS total_pages,
+                      json_extract_string(try_cast(r.body AS JSON), '$.meta.current_server_time') AS next_cursor
+               FROM used u JOIN vendor_responses r ON r.response_id = u.response_id
+               WHERE u.page = 1 AND u.succeeded),
+ok AS (SELECT f.fetch_id, f.next_cursor, f.total_pages FROM first_page f
+       WHERE f.total_pages IS NOT NULL
+         AND (SELECT count(*) FROM used u WHERE u.fetch_id = f.fetch_id AND u.succeeded
+                AND u.page BETWEEN 1 AND f.total_pages) = f.total_pages),
+recs AS (SELECT fetch_id, entity_name, page, next_cursor, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS record_index,
+                unnest(arr) AS e
+         FROM (SELECT r.fetch_id, r.entity_name, r.page, ok.next_cursor,
+                      CAST(json_extract(try_cast(r.body AS JSON), '$.data') AS JSON[]) AS arr
+               FROM ok JOIN used u ON u.fetch_id = ok.fetch_id AND u.succeeded AND u.page BETWEEN 1 AND ok.total_pages
+                       JOIN vendor_responses r ON r.response_id = u.response_id) b)
+"""
+
+EXTRACT_TICKETS_SINCE_CURSOR_SQL = _PAGES + """
+SELECT fetch_id, entity_name, page, record_index, json_extract_string(e, '$.ticket_id') AS ticket_id, next_cursor
+FROM recs
+"""
+
+FETCH_OUTCOMES_SQL = _PAGES + """
+SELECT a.fetch_id, a.entity_name, CASE WHEN ok.fetch_id IS NOT NULL THEN 'ok' ELSE 'failed' END AS outcome,
+       a.responses, a.rate_limited, a.server_errors, coalesce(n.records, 0) AS records, ok.next_cursor
+FROM (SELECT fetch_id, min(entity_name) AS entity_name, count(*) AS responses,
+             count(*) FILTER (WHERE http_status = 429) AS rate_limited,
+             count(*) FILTER (WHERE http_status BETWEEN 500 AND 599) AS server_errors
+      FROM vendor_responses GROUP BY fetch_id) a
+LEFT JOIN ok ON ok.fetch_id = a.fetch_id
+LEFT JOIN (SELECT fetch_id, count(*) AS records FROM recs GROUP BY fetch_id) n ON n.fetch_id = a.fetch_id
+"""
+
+STAGE_EXTRACTED_BATCHES_SQL = _PAGES + """
+SELECT fetch_id, 'b20251101000000-' || printf('%012d', fetch_id) AS batch_id,
+       CAST(ceil(count(*) / 1000) AS BIGINT) AS files, count(*) AS records
+FROM recs GROUP BY fetch_id
+"""
