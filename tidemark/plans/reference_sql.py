@@ -625,3 +625,49 @@ SELECT fetch_id, 'b20251101000000-' || printf('%012d', fetch_id) AS batch_id,
        CAST(ceil(count(*) / 1000) AS BIGINT) AS files, count(*) AS records
 FROM recs GROUP BY fetch_id
 """
+
+
+# ---------------------------------------------------------------- stage loads and streams
+
+STAGE_FILE_LISTING_SQL = """
+SELECT file_path, CAST(octet_length(encode(content)) AS BIGINT) AS size_bytes,
+       date_trunc('millisecond', modified_at) AS modified_at
+FROM landing_files
+"""
+
+# Elements of readable landing files with lineage, in arrival order.
+_LANDED_ELEMENTS = f"""
+SELECT el.file_path, el.record_pos, json_extract_string(el.e, '$.ticket_id') AS ticket_id,
+       {_BATCH_OF_PATH.replace("file_path", "el.file_path")} AS batch_id, l.modified_at
+FROM ({_ELEMENTS}) el JOIN landing_files l ON l.file_path = el.file_path
+"""
+
+BRONZE_TRIGGERED_LOAD_SQL = f"""
+WITH el AS ({_LANDED_ELEMENTS}),
+held AS (SELECT DISTINCT {_KEY} AS k FROM raw_tickets WHERE {_KEY} IS NOT NULL),
+ranked AS (SELECT *, CASE WHEN ticket_id IS NULL THEN 1
+                          ELSE rank() OVER (PARTITION BY ticket_id ORDER BY modified_at, file_path) END AS unit_rank
+           FROM el)
+SELECT batch_id, file_path AS source_file, record_pos, ticket_id FROM ranked
+WHERE unit_rank = 1 AND (ticket_id IS NULL OR ticket_id NOT IN (SELECT k FROM held))
+"""
+
+BRONZE_LOAD_RESTART_SQL = BRONZE_TRIGGERED_LOAD_SQL
+
+BRONZE_LOAD_KEEP_VERSIONS_SQL = f"""
+SELECT batch_id, file_path AS source_file, record_pos, ticket_id FROM ({_LANDED_ELEMENTS}) el
+"""
+
+BRONZE_BATCH_REPLAY_SQL = """
+SELECT batch_id, source_file, record_pos, 'none' AS ticket_id FROM raw_tickets WHERE false
+"""
+
+NEW_FILE_STREAM_SQL = "SELECT file_path, CAST(1 AS BIGINT) AS emissions FROM landing_files"
+
+SILVER_TICKETS_STREAM_SQL = SILVER_FACT_TICKETS_SQL
+
+REVENUE_STREAM_SQL = GOLD_FACT_REVENUE_SQL
+
+AUDIT_STATUS_STREAM_SQL = UPDATE_BATCH_STATUS_SQL
+
+ARRIVAL_RATE_STREAM_SQL = ARRIVAL_RATE_PER_INTERVAL_SQL

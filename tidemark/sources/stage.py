@@ -50,12 +50,15 @@ def read_stage_files(spark: SparkSession, stage: str) -> DataFrame:
     return _with_file_columns(raw, stage_uri)
 
 
-def file_stage_stream(spark: SparkSession, stage: str, max_files: int = 100) -> DataFrame:
+def file_stage_stream(spark: SparkSession, stage: str, max_files: int = 100, max_file_age: str = "3650d") -> DataFrame:
     """Newly added stage files as a stream of (file_path, content, modified_at).
 
     The file source remembers seen paths in its checkpoint, so each path is
     emitted once: rewrites of a seen path and removals are ignored. New files
-    are taken oldest first, at most ``max_files`` per micro-batch.
+    are taken oldest first, at most ``max_files`` per micro-batch. Paths are
+    remembered for ``max_file_age``; an unseen file older than that relative to
+    the newest one seen would be skipped, so keep it above the longest delay
+    between a file's modification and its arrival in the stage.
     """
     stage_uri = hadoop_fs.qualified(spark, stage)
     raw = (
@@ -63,6 +66,7 @@ def file_stage_stream(spark: SparkSession, stage: str, max_files: int = 100) ->
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(max_files))
+        .option("maxFileAge", max_file_age)
         .load(stage)
     )
     return _with_file_columns(raw, stage_uri)
