@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.session import checkpoint_root
+
 
 def _top_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     # row_number() == 1 is planned as a WindowGroupLimit, which also keeps only
@@ -45,12 +47,17 @@ def sequence_numbers(
     range; a range's offset for a group is the size of that group's part in
     the earlier ranges. A hot group is therefore spread over many ranges
     instead of landing in one task.
+
+    The range assignment is written once with ``checkpoint()`` (to the shared
+    checkpoint folder): range bounds come from a sample, so numbering and
+    range sizes must read the same materialised assignment.
     """
+    checkpoint_root(df.sparkSession)
     order = [_sort_expr(c) for c in order_cols]
     sort_cols = [F.col(c).asc_nulls_first() for c in group_cols] + order
     ranged = df.repartitionByRange(ranges, *sort_cols).withColumn("_range", F.spark_partition_id())
     local_order = Window.partitionBy("_range", *group_cols).orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(local_order))
+    local = ranged.withColumn("_local", F.row_number().over(local_order)).checkpoint(eager=True)
     sizes = local.groupBy("_range", *group_cols).agg(F.count("*").alias("_size"))
     earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", *group_cols, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
