@@ -15,13 +15,13 @@ from tidemark.functions.lineage import batch_id_from_path
 from tidemark.functions.timeparse import iso_instant_utc, multi_format_utc
 from tidemark.operators.aggregates import batch_row_counts
 from tidemark.operators.dedup import latest_per_key, sequence_numbers, surrogate_keys
-from tidemark.operators.merge import high_water_filter, insert_new_keys, merge_upsert
+from tidemark.operators.merge import high_water_filter, merge_insert_new, merge_upsert
 from tidemark.operators.pagination import paginate
 from tidemark.operators.quality import Rule, check_unique, contract_report
 from tidemark.operators.state import advance_watermarks, batch_readiness, register_batches, update_batch_status
 from tidemark.plans.extract import page_outcomes
 from tidemark.plans.tickets import gold_dim_events, gold_fact_revenue, silver_fact_tickets
-from tidemark.plans.vendor_feed import bucketize
+from tidemark.plans.vendor_feed import bucket_label
 
 T0 = dt.datetime(2026, 6, 28, 14, 0)
 D = decimal.Decimal
@@ -118,7 +118,7 @@ def test_first_wins_keeps_every_row_of_the_first_unit(spark):
     rows = spark.createDataFrame(
         [("K0", 1, "a"), ("K1", 1, "a"), ("K1", 1, "a"), ("K1", 2, "b"), (None, 2, "b")], "k string, unit int, f string"
     )
-    kept = insert_new_keys(held, rows, "k", [F.col("unit")]).collect()
+    kept = merge_insert_new(held, rows, "k", [F.col("unit")]).collect()
     assert sorted((r.k or "", r.unit) for r in kept) == [("", 2), ("K1", 1), ("K1", 1)]
 
 
@@ -158,7 +158,7 @@ def test_time_parsing(spark):
 def test_amount_parsing_and_bins(spark):
     values = ["0", "50", "50.01", "200", "1000", "1000.01", " 12.5 ", "1,000", "n/a", "", "-3", None]
     df = spark.createDataFrame([(v,) for v in values], "a string").withColumn("v", plain_decimal(F.col("a")))
-    labels = [r.b for r in df.select(bucketize(F.col("v")).alias("b")).collect()]
+    labels = [r.b for r in df.select(bucket_label(F.col("v")).alias("b")).collect()]
     assert labels == [None, "small", "medium", "medium", "large", "enterprise", "small", None, None, None, None, None]
 
 

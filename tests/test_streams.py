@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.tickets import gold_fact_revenue, silver_fact_tickets
 from tidemark.session import scratch_dir
-from tidemark.sources.stage import file_stage_stream, read_stage_files, stage_file_listing, write_stage_batches
+from tidemark.sources.stage import new_file_stream, read_stage_files, stage_file_listing, stage_batch_write
 from tidemark.sources.tables import read_snapshot, write_snapshot
 from tidemark.streaming.bronze import BronzeLoader
 from tidemark.streaming.tables import RevenueStream, SilverStream
@@ -67,7 +67,7 @@ def stage_setup(spark):
 def test_first_wins_stream_and_replay(spark, stage_setup):
     root, stage, bronze, audit_table = stage_setup
     loader = BronzeLoader(spark, bronze, audit_table, clock=Clock())
-    loader.start(file_stage_stream(spark, stage, max_files=1), f"{root}/cp").awaitTermination()
+    loader.start(new_file_stream(spark, stage, max_files=1), f"{root}/cp").awaitTermination()
     landed = spark.read.parquet(bronze).filter(F.col("loaded_at") > F.lit(T0).cast("timestamp_ntz"))
     got = sorted((r.batch_id, r.record_pos, r.record_key or "") for r in landed.collect())
     assert got == [("b1", 0, "K1"), ("b1", 1, "K1"), ("b1", 2, ""), ("b2", 1, "K2")]
@@ -91,7 +91,7 @@ def test_stage_round_trip_keeps_every_record(spark):
     root = scratch_dir(spark, "test-stage")
     rows = [("b1", 1 + i // 3, i % 3, json.dumps(rec(f"K{i}"))) for i in range(7)]
     records = spark.createDataFrame(rows, "batch_id string, page int, record_index int, record string")
-    report = write_stage_batches(records, f"{root}/stage", records_per_file=3).collect()
+    report = stage_batch_write(records, f"{root}/stage", records_per_file=3).collect()
     assert [(r.batch_id, r.files, r.records) for r in report] == [("b1", 3, 7)]
     listing = stage_file_listing(spark, f"{root}/stage").collect()
     assert len(listing) == 3 and all(r.file_path.startswith("batch_id=b1/") for r in listing)

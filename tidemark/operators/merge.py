@@ -16,6 +16,18 @@ from pyspark.sql.window import Window
 from tidemark.functions.literals import ntz
 
 
+def drop_missing_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose business key columns are all present."""
+    for key in keys:
+        df = df.filter(F.col(key).isNotNull())
+    return df
+
+
+def exclude_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
+    """Rows whose ``col`` is not in ``values``; like SQL NOT IN, NULLs go too."""
+    return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
+
+
 def high_water_filter(source: DataFrame, target: DataFrame | None, col: str) -> DataFrame:
     """Source rows with ``col`` strictly after the target's greatest value.
 
@@ -45,7 +57,7 @@ def merge_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str
     return kept.unionByName(source.select(*target.columns))
 
 
-def insert_new_keys(
+def merge_insert_new(
     target_keys: DataFrame | None,
     source: DataFrame,
     key: str,

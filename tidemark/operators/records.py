@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.casts import PRICE_TYPE, strict, to_price, wallclock_timestamp
-from tidemark.functions.json_fields import TICKET_FIELDS, json_kind, parse_document, ticket_fields
+from tidemark.functions.casts import strict as strict_cast
+from tidemark.functions.json_fields import TICKET_FIELDS, json_kind, json_text_fields, parse_document, ticket_fields
+from tidemark.functions.hashing import pseudonym
 from tidemark.functions.lineage import batch_id_from_path
 
 # Typed ticket columns in Silver order; the payload's status becomes ticket_status.
@@ -60,38 +62,72 @@ def attach_lineage(df: DataFrame, path_col: str, loaded_at: Column) -> DataFrame
     ).withColumn("loaded_at", loaded_at.cast("timestamp_ntz"))
 
 
-def type_ticket_text(df: DataFrame, text_col: str, strict_casts: bool = True, drop_text: bool = True) -> DataFrame:
-    """Extract and type the ten ticket fields from a JSON record text column.
+def variant_project(
+    df: DataFrame,
+    text_col: str,
+    fields: dict[str, tuple[str, str]],
+    strict: bool = True,
+) -> DataFrame:
+    """Extract, type and rename members of a JSON record text column.
 
-    Fields are matched by exact name; absent or JSON null gives NULL and text
-    is kept as written. ``price`` becomes decimal(10,2) rounded half-up and
-    ``purchase_timestamp`` the written wall-clock time (zone suffix ignored).
-    With ``strict_casts`` a present value that cannot be typed fails the job;
-    otherwise it becomes NULL.
+    ``fields`` maps each output name to (member name, Spark type). Members are
+    matched by exact name; absent or JSON null gives NULL. A member that is
+    present but cannot be typed fails the job when ``strict``, else is NULL.
+    Strings are kept as written; ``timestamp_ntz`` keeps the written wall-clock
+    time of ISO-8601 text (zone suffix ignored).
     """
-    fields = "_fields"
-    parsed = df.withColumn(fields, ticket_fields(F.col(text_col)))
-    raw_price = F.col(f"{fields}.price")
-    raw_ts = F.col(f"{fields}.purchase_timestamp")
-    price = to_price(raw_price)
-    purchased = wallclock_timestamp(raw_ts)
-    if strict_casts:
-        price = strict(price, raw_price, "price", PRICE_TYPE)
-        purchased = strict(purchased, raw_ts, "purchase_timestamp", "timestamp_ntz")
-    typed = {
-        "ticket_id": F.col(f"{fields}.ticket_id"),
-        "event_id": F.col(f"{fields}.event_id"),
-        "event_name": F.col(f"{fields}.event_name"),
-        "venue": F.col(f"{fields}.venue"),
-        "category": F.col(f"{fields}.category"),
-        "price": price,
-        "currency": F.col(f"{fields}.currency"),
-        "ticket_status": F.col(f"{fields}.status"),
-        "purchase_timestamp": purchased,
-        "attendee_email_hash": F.col(f"{fields}.attendee_email_hash"),
-    }
-    keep = [c for c in df.columns if not (drop_text and c == text_col) and c not in typed]
-    return parsed.select(*keep, *[expr.alias(name) for name, expr in typed.items()])
+    members = sorted({member for member, _ in fields.values()})
+    parsed = df.withColumn("_members", json_text_fields(F.col(text_col), members))
+    columns = []
+    for name, (member, type_name) in fields.items():
+        raw = F.col(f"_members.{member}")
+        if type_name == "string":
+            typed = raw
+        elif type_name == "timestamp_ntz":
+            typed = wallclock_timestamp(raw)
+        else:
+            typed = raw.try_cast(type_name)
+        if strict and type_name != "string":
+            typed = strict_cast(typed, raw, member, type_name)
+        columns.append(typed.alias(name))
+    return parsed.select(*[c for c in df.columns if c != "_members"], *columns)
+
+
+# The ten ticket fields with their Silver names and types.
+TICKET_PROJECTION = {
+    "ticket_id": ("ticket_id", "string"),
+    "event_id": ("event_id", "string"),
+    "event_name": ("event_name", "string"),
+    "venue": ("venue", "string"),
+    "category": ("category", "string"),
+    "price": ("price", PRICE_TYPE),
+    "currency": ("currency", "string"),
+    "ticket_status": ("status", "string"),
+    "purchase_timestamp": ("purchase_timestamp", "timestamp_ntz"),
+    "attendee_email_hash": ("attendee_email_hash", "string"),
+}
+
+
+def type_ticket_text(df: DataFrame, text_col: str, strict_casts: bool = True, drop_text: bool = True) -> DataFrame:
+    """The ten ticket fields typed from a JSON record text column (see
+    ``variant_project``); the payload's ``status`` becomes ``ticket_status``."""
+    typed = variant_project(df, text_col, TICKET_PROJECTION, strict=strict_casts)
+    return typed.drop(text_col) if drop_text else typed
+
+
+def pseudonymize(df: DataFrame, col: str, length: int = 16) -> DataFrame:
+    """Replace an identifier column with its unsalted SHA-256 hex prefix."""
+    return df.withColumn(col, pseudonym(F.col(col), length))
+
+
+def business_key(df: DataFrame, prefix: str, ts_col: str, seq_col: str, name: str = "business_key",
+                 width: int = 6) -> DataFrame:
+    """Add ``PREFIX-yyyyMMdd-000123`` keys from a date and a sequence number;
+    longer numbers keep all their digits."""
+    key = F.concat(
+        F.lit(f"{prefix}-"), F.date_format(ts_col, "yyyyMMdd"), F.lit("-"), F.format_string(f"%0{width}d", F.col(seq_col))
+    )
+    return df.withColumn(name, key)
 
 
 def cast_failures(records: DataFrame, record_col: str = "record", keep: Sequence[str] = ("file_path", "record_pos")) -> DataFrame:
@@ -117,9 +153,12 @@ __all__ = [
     "TICKET_FIELDS",
     "TYPED_TICKET_COLUMNS",
     "attach_lineage",
+    "business_key",
+    "pseudonymize",
     "cast_failures",
     "flatten_records",
     "record_ticket_id",
     "scan_envelopes",
     "type_ticket_text",
+    "variant_project",
 ]

@@ -34,6 +34,21 @@ UPLOADED = "UPLOADED"
 PENDING = "PENDING"
 
 
+def audit_trail(audit: DataFrame) -> DataFrame:
+    """Audited batches newest first with status and counts, numbered from 1."""
+    from tidemark.operators.dedup import sequence_numbers
+
+    cols = ["batch_id", "status", "record_count_expected", "record_count_loaded", "created_at"]
+    order = [
+        F.col("created_at").desc_nulls_last(),
+        F.col("batch_id").asc_nulls_first(),
+        F.col("status").asc_nulls_first(),
+        F.col("record_count_expected").asc_nulls_first(),
+        F.col("record_count_loaded").asc_nulls_first(),
+    ]
+    return sequence_numbers(audit.select(*cols), [], order, "position").select("position", *cols)
+
+
 def read_watermarks(entities: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Cursor text per entity (exact name match) and whether it needs a
     backfill: no row, a NULL cursor or ''."""

@@ -31,7 +31,7 @@ from tidemark.operators.state import advance_watermarks, batch_readiness, read_w
 from tidemark.plans.extract import RECORDS_PER_FILE, batch_ids, delivered_records, fetch_outcomes
 from tidemark.plans.staged import landing_quality_gate
 from tidemark.plans.tickets import gold_dim_events, gold_fact_revenue, model_contract_report, silver_fact_tickets
-from tidemark.sources.stage import file_stage_stream, read_stage_files, write_stage_batches
+from tidemark.sources.stage import new_file_stream, read_stage_files, stage_batch_write
 from tidemark.sources.tables import read_snapshot, write_snapshot
 from tidemark.functions.literals import ntz
 from tidemark.streaming.bronze import BronzeLoader
@@ -116,7 +116,7 @@ def incremental_cycle(spark: SparkSession, warehouse: Warehouse, responses: Data
     steps.append((3, "register", batches.count(), "batches registered UPLOADED"))
 
     staged = batch_ids(records, run_time).select("batch_id", "page", "record_index", F.to_json("record").alias("record"))
-    report = write_stage_batches(staged, warehouse.stage, RECORDS_PER_FILE)
+    report = stage_batch_write(staged, warehouse.stage, RECORDS_PER_FILE)
     steps.append((4, "stage", report.agg(F.sum("files")).first()[0] or 0, "envelope files written"))
 
     stage_files = read_stage_files(spark, warehouse.stage)
@@ -132,7 +132,7 @@ def incremental_cycle(spark: SparkSession, warehouse: Warehouse, responses: Data
     loader = BronzeLoader(spark, warehouse.bronze, warehouse.orch("batch_audit"), clock=lambda: run_time,
                           held_back=held)
     bronze_before = spark.read.parquet(warehouse.bronze).count()
-    loader.start(file_stage_stream(spark, warehouse.stage), warehouse.checkpoint).awaitTermination()
+    loader.start(new_file_stream(spark, warehouse.stage), warehouse.checkpoint).awaitTermination()
     bronze = spark.read.parquet(warehouse.bronze)
     steps.append((6, "load_bronze", bronze.count() - bronze_before, "rows appended"))
 

@@ -13,7 +13,7 @@ from tidemark.functions.hashing import pseudonym
 from tidemark.functions.json_fields import TICKET_FIELDS, json_text_fields, payload_member_names
 from tidemark.functions.literals import ntz
 from tidemark.operators.aggregates import batch_row_counts
-from tidemark.operators.merge import insert_new_keys
+from tidemark.operators.merge import merge_insert_new
 from tidemark.plans.tickets import typed_versions
 from tidemark.sources.tables import read_table
 
@@ -190,5 +190,5 @@ def first_wins_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _bronze(spark, tables_dir).select(
         "batch_id", "source_file", "record_pos", "loaded_at", payload_ticket_id().alias("ticket_id")
     )
-    kept = insert_new_keys(None, rows, "ticket_id", [F.col("loaded_at"), F.col("source_file")])
+    kept = merge_insert_new(None, rows, "ticket_id", [F.col("loaded_at"), F.col("source_file")])
     return kept.select("batch_id", "source_file", "record_pos", "loaded_at", "ticket_id")

@@ -17,6 +17,7 @@ from tidemark.operators.state import (
     PENDING,
     UPLOADED,
     advance_watermarks,
+    audit_trail,
     batch_readiness,
     cursor_instant,
     read_watermarks,
@@ -79,16 +80,7 @@ def batch_readiness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_trail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audited batches newest first, numbered from 1 (repeats included)."""
-    cols = ["batch_id", "status", "record_count_expected", "record_count_loaded", "created_at"]
-    order = [
-        F.col("created_at").desc_nulls_last(),
-        F.col("batch_id").asc_nulls_first(),
-        F.col("status").asc_nulls_first(),
-        F.col("record_count_expected").asc_nulls_first(),
-        F.col("record_count_loaded").asc_nulls_first(),
-    ]
-    numbered = sequence_numbers(_t(spark, tables_dir, "batch_audit").select(*cols), [], order, "position")
-    return numbered.select("position", *cols)
+    return audit_trail(_t(spark, tables_dir, "batch_audit"))
 
 
 def stuck_batch_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from tidemark.functions.literals import ntz
 from tidemark.operators.aggregates import approx_distinct, approx_quantiles, daily_measures, distinct_members
 from tidemark.operators.dedup import latest_per_key, surrogate_keys
-from tidemark.operators.merge import high_water_filter, merge_upsert
+from tidemark.operators.merge import drop_missing_keys, exclude_values, high_water_filter, merge_upsert
 from tidemark.operators.pagination import paginate
 from tidemark.operators.quality import Rule, check_accepted_values, check_not_null, check_unique, contract_report
 from tidemark.operators.records import TYPED_TICKET_COLUMNS, type_ticket_text
@@ -72,7 +72,7 @@ def typed_versions(bronze: DataFrame, strict_casts: bool = True) -> DataFrame:
         "ticket_data",
         strict_casts=strict_casts,
     )
-    return typed.filter(F.col("ticket_id").isNotNull())
+    return drop_missing_keys(typed, ["ticket_id"])
 
 
 def silver_fact_tickets(bronze: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ def gold_dim_events(silver: DataFrame, now: dt.datetime = DIM_BUILD_TIME) -> Dat
 
 def revenue_tickets(silver: DataFrame) -> DataFrame:
     """Tickets that count as revenue: a non-NULL status other than cancelled or refunded."""
-    return silver.filter(F.col("ticket_status").isNotNull() & ~F.col("ticket_status").isin(NON_REVENUE_STATUSES))
+    return exclude_values(silver, "ticket_status", NON_REVENUE_STATUSES)
 
 
 def gold_fact_revenue(silver: DataFrame) -> DataFrame:

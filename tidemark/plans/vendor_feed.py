@@ -9,23 +9,39 @@ from pyspark.sql import functions as F
 from tidemark.functions.casts import plain_decimal
 from tidemark.functions.timeparse import multi_format_utc
 from tidemark.operators.dedup import first_per_key, latest_per_key, sequence_numbers
+from tidemark.operators.records import business_key
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import read_table, write_snapshot
 
 # Right-closed revenue size bins: (0,50] small, (50,200] medium,
 # (200,1000] large, above 1000 enterprise.
-REVENUE_BINS = [(50, "small"), (200, "medium"), (1000, "large")]
-TOP_BIN = "enterprise"
+REVENUE_EDGES = (0, 50, 200, 1000)
+REVENUE_LABELS = ("small", "medium", "large", "enterprise")
 
 VENDOR_COLUMNS = ["id", "amount", "created_at", "loaded_at"]
 
 
-def bucketize(amount: Column) -> Column:
-    """Revenue size label of an amount; zero, negatives and NULL get NULL."""
-    label = F.when(amount <= 0, F.lit(None).cast("string"))
-    for upper, name in REVENUE_BINS:
+def bucket_label(amount: Column, edges=(0, 50, 200, 1000), labels=("small", "medium", "large", "enterprise")) -> Column:
+    """Label of an amount in right-closed bins (edges[i], edges[i+1]], the last
+    bin open-ended; at or below the first edge, and NULL, get NULL.
+    (Spark's Bucketizer is left-closed, hence the explicit chain.)"""
+    label = F.when(amount <= edges[0], F.lit(None).cast("string"))
+    for upper, name in zip(edges[1:], labels):
         label = label.when(amount <= upper, name)
-    return label.when(amount > REVENUE_BINS[-1][0], TOP_BIN)
+    return label.when(amount > edges[-1], labels[-1])
+
+
+def bucketize(df: DataFrame, col: str, out: str = "bucket", edges=(0, 50, 200, 1000),
+              labels=("small", "medium", "large", "enterprise")) -> DataFrame:
+    """Add the right-closed bin label of ``col``."""
+    return df.withColumn(out, bucket_label(F.col(col), edges, labels))
+
+
+def parse_timestamps(df: DataFrame, col: str, out: str = "created_utc", flag: str = "bad_value") -> DataFrame:
+    """Add the UTC time of ``col`` parsed by the first fitting format (see
+    ``multi_format_utc``) and a flag for present values that fit none."""
+    parsed = multi_format_utc(F.col(col))
+    return df.withColumn(out, parsed).withColumn(flag, F.col(col).isNotNull() & F.col(out).isNull())
 
 
 def _vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,31 +74,19 @@ def vendor_business_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'VR-yyyyMMdd-NNNNNN' keys numbering each load day's rows in order."""
     rows = _vendor(spark, tables_dir).withColumn("_day", F.to_date("loaded_at"))
     numbered = sequence_numbers(rows, ["_day"], ["loaded_at", "id", "amount", "created_at"], "_seq")
-    key = F.concat(
-        F.lit("VR-"), F.date_format("loaded_at", "yyyyMMdd"), F.lit("-"), F.format_string("%06d", F.col("_seq"))
-    )
-    return numbered.select(key.alias("business_key"), *VENDOR_COLUMNS)
+    return business_key(numbered, "VR", "loaded_at", "_seq").select("business_key", *VENDOR_COLUMNS)
 
 
 def parse_timestamps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """created_at text parsed into UTC by the first fitting format; flags misfits."""
-    rows = _vendor(spark, tables_dir)
-    parsed = multi_format_utc(F.col("created_at"))
-    return rows.select(
-        "id",
-        "loaded_at",
-        "created_at",
-        parsed.alias("created_utc"),
-        (F.col("created_at").isNotNull() & parsed.isNull()).alias("bad_value"),
-    )
+    parsed = parse_timestamps(_vendor(spark, tables_dir), "created_at")
+    return parsed.select("id", "loaded_at", "created_at", "created_utc", "bad_value")
 
 
 def bucketize_amounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amounts read as plain decimals and labelled with a revenue size bin."""
-    value = plain_decimal(F.col("amount"), "decimal(18,2)")
-    return _vendor(spark, tables_dir).select(
-        "id", "loaded_at", "amount", value.alias("amount_value"), bucketize(value).alias("bucket")
-    )
+    rows = _vendor(spark, tables_dir).withColumn("amount_value", plain_decimal(F.col("amount"), "decimal(18,2)"))
+    return bucketize(rows, "amount_value").select("id", "loaded_at", "amount", "amount_value", "bucket")
 
 
 def vendor_feed_transform(rows: DataFrame) -> DataFrame:
@@ -93,7 +97,7 @@ def vendor_feed_transform(rows: DataFrame) -> DataFrame:
         "id",
         amount.alias("amount"),
         multi_format_utc(F.col("created_at")).alias("created_at"),
-        bucketize(amount).alias("revenue_bucket"),
+        bucket_label(amount).alias("revenue_bucket"),
     )
 
 

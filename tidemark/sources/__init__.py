@@ -8,14 +8,16 @@ from tidemark.sources.tables import (
     write_snapshot,
 )
 from tidemark.sources.stage import (
-    file_stage_stream,
+    json_envelope_scan,
+    new_file_stream,
     read_stage_files,
     stage_file_listing,
-    write_stage_batches,
+    stage_batch_write,
 )
 
 __all__ = [
-    "file_stage_stream",
+    "json_envelope_scan",
+    "new_file_stream",
     "latest_snapshot_path",
     "materialize_table",
     "read_snapshot",
@@ -23,5 +25,5 @@ __all__ = [
     "read_table",
     "stage_file_listing",
     "write_snapshot",
-    "write_stage_batches",
+    "stage_batch_write",
 ]

@@ -50,7 +50,16 @@ def read_stage_files(spark: SparkSession, stage: str) -> DataFrame:
     return _with_file_columns(raw, stage_uri)
 
 
-def file_stage_stream(spark: SparkSession, stage: str, max_files: int = 100, max_file_age: str = "3650d") -> DataFrame:
+def json_envelope_scan(spark: SparkSession, stage: str) -> DataFrame:
+    """Every staged file read as one JSON document, with its path: ``doc``
+    (a variant, NULL when the file is not valid JSON), ``parsed``,
+    ``top_kind`` and ``data`` (the data array, when there is one)."""
+    from tidemark.operators.records import scan_envelopes
+
+    return scan_envelopes(read_stage_files(spark, stage))
+
+
+def new_file_stream(spark: SparkSession, stage: str, max_files: int = 100, max_file_age: str = "3650d") -> DataFrame:
     """Newly added stage files as a stream of (file_path, content, modified_at).
 
     The file source remembers seen paths in its checkpoint, so each path is
@@ -72,7 +81,7 @@ def file_stage_stream(spark: SparkSession, stage: str, max_files: int = 100, max
     return _with_file_columns(raw, stage_uri)
 
 
-def write_stage_batches(records: DataFrame, stage: str, records_per_file: int = 1000) -> DataFrame:
+def stage_batch_write(records: DataFrame, stage: str, records_per_file: int = 1000) -> DataFrame:
     """Write records as uncompressed JSON envelope files under
     ``<stage>/batch_id=<id>/``, at most ``records_per_file`` per file.
 
