@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from tidemark.functions.literals import ntz
 from tidemark.functions.timeparse import seconds_between
+from tidemark.operators.aggregates import approx_quantiles
 from tidemark.operators.dedup import latest_per_key, sequence_numbers
 from tidemark.operators.quality import Rule, contract_report
 from tidemark.operators.state import (
@@ -163,3 +164,17 @@ def state_table_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared rules on the state tables, one verdict per rule."""
     tables = {name: _t(spark, tables_dir, name) for name in ("batch_audit", "watermarks", "cursor_proposals")}
     return contract_report(spark, tables, STATE_RULES)
+
+
+def approx_batch_latency_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 95th-percentile completion latency per entity:
+    seconds from registration to the BRONZE_COMPLETE update."""
+    complete = _t(spark, tables_dir, "batch_audit").filter(F.col("status") == "BRONZE_COMPLETE")
+    latency = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("updated_at")) / F.lit(1_000_000.0)
+    quantiles = approx_quantiles("_latency", [0.5, 0.95])
+    return (
+        complete.withColumn("_latency", latency.cast("double"))
+        .groupBy("entity_name")
+        .agg(F.count("*").cast("bigint").alias("batches"), quantiles.alias("_q"))
+        .select("entity_name", "batches", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+    )

@@ -671,3 +671,14 @@ REVENUE_STREAM_SQL = GOLD_FACT_REVENUE_SQL
 AUDIT_STATUS_STREAM_SQL = UPDATE_BATCH_STATUS_SQL
 
 ARRIVAL_RATE_STREAM_SQL = ARRIVAL_RATE_PER_INTERVAL_SQL
+
+
+SILVER_INCREMENTAL_SEQUENCE_SQL = f"""
+WITH keyed AS (SELECT {_KEY} AS ticket_id, loaded_at FROM raw_tickets WHERE {_KEY} IS NOT NULL),
+steps AS (SELECT CAST(k AS INTEGER) AS step, TIMESTAMP '2025-09-01 00:00:00' + INTERVAL (5 * k) DAY AS cutoff
+          FROM range(1, 13) t(k))
+SELECT step, cutoff,
+       (SELECT count(DISTINCT ticket_id) FROM keyed WHERE loaded_at <= cutoff) AS tickets,
+       (SELECT max(loaded_at) FROM keyed WHERE loaded_at <= cutoff) AS max_loaded
+FROM steps
+"""
