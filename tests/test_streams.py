@@ -111,9 +111,21 @@ def test_streamed_silver_and_revenue_equal_rebuilds(spark):
     records = spark.createDataFrame(rows, "batch_id string, ticket_data string, source_file string, "
                                           "loaded_at timestamp_ntz, record_pos int")
     revenue = RevenueStream(spark, f"{root}/silver", f"{root}/revenue")
+
+    class Crash(Exception):
+        pass
+
+    def crash():
+        raise Crash()
+
     for load in range(4):
-        revenue.apply(records.filter(F.col("batch_id") == f"b{load}"))
-    revenue.apply(records.filter(F.col("batch_id") == "b3"))
+        batch = records.filter(F.col("batch_id") == f"b{load}")
+        if load == 2:
+            # stopped after Silver was written but before the revenue totals
+            with pytest.raises(Crash):
+                revenue.apply(batch, load, after_silver=crash)
+        revenue.apply(batch, load)
+    revenue.apply(records.filter(F.col("batch_id") == "b3"), 3)
     silver = silver_fact_tickets(records)
     assert sorted(revenue.silver.current().collect()) == sorted(silver.collect())
     assert sorted(revenue.revenue().collect()) == sorted(gold_fact_revenue(silver).collect())

@@ -46,8 +46,13 @@ def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_snapshot(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next snapshot of a table and return its path."""
+def write_snapshot(df: DataFrame, table_path: str, partition_by: list[str] | None = None,
+                   tag: int | None = None) -> str:
+    """Write ``df`` as the next snapshot of a table and return its path.
+
+    ``tag`` records which input produced the snapshot (for example a
+    micro-batch id), so a re-run can tell whether that input was applied.
+    """
     spark = df.sparkSession
     versions = _versions(spark, table_path)
     path = _snapshot(table_path, (versions[-1] + 1) if versions else 1)
@@ -55,9 +60,33 @@ def write_snapshot(df: DataFrame, table_path: str, partition_by: list[str] | Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if tag is not None:
+        hadoop_fs.write_text(spark, f"{path}/{TAG_FILE}", str(tag))
     return path
 
 
+TAG_FILE = "_TAG"
+
+
+def snapshot_tags(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    """(tag, path) of every complete, tagged snapshot, oldest first."""
+    tagged = []
+    for version in _versions(spark, table_path):
+        path = _snapshot(table_path, version)
+        if not hadoop_fs.exists(spark, f"{path}/_SUCCESS"):
+            continue
+        text = hadoop_fs.read_text(spark, f"{path}/{TAG_FILE}")
+        if text is not None:
+            tagged.append((int(text), path))
+    return tagged
+
+
+def latest_tag(spark: SparkSession, table_path: str) -> int | None:
+    """Tag of the newest tagged snapshot, or None."""
+    tags = snapshot_tags(spark, table_path)
+    return tags[-1][0] if tags else None
+
+
 def materialize_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     """Replace ``<root>/<layer>/<name>`` with ``df`` and read the result back.
 
