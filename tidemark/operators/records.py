@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.casts import PRICE_TYPE, strict, to_price, wallclock_timestamp
+from tidemark.functions.casts import PRICE_TYPE, to_price, wallclock_timestamp
 from tidemark.functions.casts import strict as strict_cast
-from tidemark.functions.json_fields import TICKET_FIELDS, json_kind, json_text_fields, parse_document, ticket_fields
+from tidemark.functions.json_fields import TICKET_FIELDS, json_kind, json_text_fields, parse_document
 from tidemark.functions.hashing import pseudonym
 from tidemark.functions.lineage import batch_id_from_path
 

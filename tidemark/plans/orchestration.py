@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 from tidemark.functions.literals import ntz
 from tidemark.functions.timeparse import seconds_between
 from tidemark.operators.aggregates import approx_quantiles
-from tidemark.operators.dedup import latest_per_key, sequence_numbers
+from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.quality import Rule, contract_report
 from tidemark.operators.state import (
     AUDIT_COLUMNS,
