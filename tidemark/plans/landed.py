@@ -32,7 +32,7 @@ def oldest_first() -> list[Column]:
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_tickets")
+    return read_table(spark, tables_dir, "raw_tickets", spread=True)
 
 
 def incremental_extract(df: DataFrame, ts_col: str, since: dt.datetime | None, until: dt.datetime,

@@ -25,7 +25,7 @@ LINEAGE_LOAD_TIME = dt.datetime(2025, 11, 1)
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "landing_files")
+    return read_table(spark, tables_dir, "landing_files", spread=True)
 
 
 def json_envelope_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

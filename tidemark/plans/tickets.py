@@ -125,7 +125,7 @@ def model_contract_report(spark: SparkSession, silver: DataFrame, dim: DataFrame
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver_fact_tickets(read_table(spark, tables_dir, "raw_tickets"))
+    return silver_fact_tickets(read_table(spark, tables_dir, "raw_tickets", spread=True))
 
 
 def silver_fact_tickets_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def silver_fact_tickets_incremental_job(spark: SparkSession, tables_dir: str) ->
     """Silver updated incrementally: a prior snapshot built from rows loaded up
     to 2025-10-01 is upserted with the rows loaded after its newest row, and
     the merge is written as the next snapshot (never over the one it reads)."""
-    bronze = read_table(spark, tables_dir, "raw_tickets")
+    bronze = read_table(spark, tables_dir, "raw_tickets", spread=True)
     table = scratch_dir(spark, "silver") + "/fact_tickets"
     prior = silver_fact_tickets(bronze.filter(F.col("loaded_at") <= ntz("2025-10-01 00:00:00")))
     write_snapshot(prior, table)
@@ -162,7 +162,7 @@ def silver_incremental_sequence_job(spark: SparkSession, tables_dir: str) -> Dat
     """Twelve incremental Silver updates at cutoffs 5, 10, ..., 60 days after
     2025-09-01, each reading only rows above the table's newest load and at
     most the cutoff; one row per step with the table's size and newest load."""
-    bronze = read_table(spark, tables_dir, "raw_tickets")
+    bronze = read_table(spark, tables_dir, "raw_tickets", spread=True)
     table = scratch_dir(spark, "silver-seq") + "/fact_tickets"
     start = dt.datetime(2025, 9, 1)
     steps = []
@@ -334,7 +334,7 @@ def category_mix_by_event_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def revenue_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue rows whose tickets or revenue change when the loads of
     2025-10-10 are added to those before it."""
-    bronze = read_table(spark, tables_dir, "raw_tickets")
+    bronze = read_table(spark, tables_dir, "raw_tickets", spread=True)
     grain = ["revenue_date", "event_id", "event_name", "category"]
 
     def revenue_upto(cutoff: str, tag: str) -> DataFrame:

@@ -15,9 +15,26 @@ from tidemark.sources import hadoop_fs
 SNAPSHOT_PREFIX = "v="
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One input table stored as ``<tables_dir>/<name>.parquet``.
+
+    With ``spread``, a table whose scan yields fewer tasks than the session's
+    parallelism (a few large row groups) is spread round-robin before the
+    CPU-heavy steps that follow, such as JSON parsing. A table read as many
+    splits, as at scale, is left alone and costs no shuffle.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        df = spread_input(df)
+    return df
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when its scan is narrower."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def _versions(spark: SparkSession, table_path: str) -> list[int]:
