@@ -130,3 +130,19 @@ def test_streamed_silver_and_revenue_equal_rebuilds(spark):
     assert sorted(revenue.silver.current().collect()) == sorted(silver.collect())
     assert sorted(revenue.revenue().collect()) == sorted(gold_fact_revenue(silver).collect())
     assert isinstance(revenue.silver, SilverStream)
+
+
+def test_raw_email_never_lands(spark):
+    root = scratch_dir(spark, "test-email")
+    stage = f"{root}/stage"
+    leaked = dict(rec("K5"))
+    del leaked["attendee_email_hash"]
+    leaked["attendee_email"] = "someone@example.test"  # made-up address
+    put(stage, "t/batch_id=b9/a.json", json.dumps({"data": [leaked]}), 1)
+    loader = BronzeLoader(spark, f"{root}/bronze", f"{root}/orch/batch_audit", clock=Clock())
+    loader.load(read_stage_files(spark, stage))
+    text = spark.read.parquet(f"{root}/bronze").first().ticket_data
+    assert "someone@example.test" not in text
+    import hashlib
+
+    assert json.loads(text)["attendee_email_hash"] == hashlib.sha256(b"someone@example.test").hexdigest()[:16]

@@ -17,6 +17,8 @@ Order of steps (each a Spark job; the driver only holds ids and counts):
 
 An empty extract stages nothing and keeps the cursor, but the models still
 run, so a pass that crashed after moving a cursor is repaired by the next.
+Re-running a pass is safe: registration skips known batches, batches already
+in Bronze are not staged again, and the loader skips file positions it holds.
 """
 
 from __future__ import annotations
@@ -115,7 +117,14 @@ def incremental_cycle(spark: SparkSession, warehouse: Warehouse, responses: Data
     audit_path = write_snapshot(register_batches(audit, batches, run_time), warehouse.orch("batch_audit"))
     steps.append((3, "register", batches.count(), "batches registered UPLOADED"))
 
-    staged = batch_ids(records, run_time).select("batch_id", "page", "record_index", F.to_json("record").alias("record"))
+    # A batch that already reached Bronze is not staged again: rewritten files
+    # get new names, and its keyless records would land a second time.
+    loaded = audit.filter(F.col("status") == "BRONZE_COMPLETE").select("batch_id")
+    staged = (
+        batch_ids(records, run_time)
+        .join(loaded, "batch_id", "left_anti")
+        .select("batch_id", "page", "record_index", F.to_json("record").alias("record"))
+    )
     report = stage_batch_write(staged, warehouse.stage, RECORDS_PER_FILE)
     steps.append((4, "stage", report.agg(F.sum("files")).first()[0] or 0, "envelope files written"))
 
