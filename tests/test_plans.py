@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.literals import ntz
 from tidemark.plans import tickets
 from tidemark.sources.tables import read_table
-from test_jobs_match_reference_sql import JOBS
+from test_jobs_match_expected_sql import JOBS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 

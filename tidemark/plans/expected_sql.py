@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""Expected results of the jobs, stated in SQL (DuckDB dialect).
 
 Each constant computes one job's result over the input tables registered as
 views under their own names. They are written independently of the Spark
