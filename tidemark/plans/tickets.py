@@ -331,31 +331,47 @@ def category_mix_by_event_job(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def revenue_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily revenue rows whose tickets or revenue change when the loads of
-    2025-10-10 are added to those before it."""
-    bronze = read_table(spark, tables_dir, "raw_tickets", spread=True)
+def revenue_restatement(bronze: DataFrame, old_cutoff: dt.datetime, new_cutoff: dt.datetime) -> DataFrame:
+    """Daily revenue rows that differ between Gold built from the loads up to
+    ``old_cutoff`` and Gold built from the loads up to ``new_cutoff``.
+
+    One grouping by ticket finds both versions of every ticket (the latest
+    load overall and the latest load up to the old cutoff), and one grouping
+    by revenue group totals both, so Bronze is read and shuffled once.
+    """
     grain = ["revenue_date", "event_id", "event_name", "category"]
+    versions = typed_versions(bronze.filter(F.col("loaded_at") <= ntz(new_cutoff)))
+    order = F.struct("loaded_at", "source_file", "record_pos", "batch_id")
+    values = F.struct("ticket_status", "price", "purchase_timestamp", "event_id", "event_name", "category")
+    was_loaded = F.col("loaded_at") <= ntz(old_cutoff)
+    both = versions.groupBy("ticket_id").agg(
+        F.max_by(values, order).alias("new"), F.max_by(values, F.when(was_loaded, order)).alias("old")
+    )
+    tagged = both.select(
+        F.explode(F.array(F.struct(F.lit("old").alias("tag"), F.col("old").alias("v")),
+                          F.struct(F.lit("new").alias("tag"), F.col("new").alias("v")))).alias("t")
+    ).filter(F.col("t.v").isNotNull()).select("t.tag", "t.v.*")
+    counted = exclude_values(tagged, "ticket_status", NON_REVENUE_STATUSES).withColumn(
+        "revenue_date", F.to_date("purchase_timestamp")
+    )
 
-    def revenue_upto(cutoff: str, tag: str) -> DataFrame:
-        silver = silver_fact_tickets(bronze.filter(F.col("loaded_at") <= ntz(cutoff)))
-        return gold_fact_revenue(silver).select(
-            *[F.col(c).alias(f"{tag}_{c}") for c in grain],
-            F.col("total_tickets").alias(f"{tag}_tickets"),
-            F.col("total_revenue").alias(f"{tag}_revenue"),
-        )
+    def side(tag: str):
+        mine = F.col("tag") == tag
+        tickets = F.count_if(mine)
+        return [
+            F.when(tickets > 0, tickets).cast("bigint").alias(f"{tag}_tickets"),
+            F.sum(F.when(mine, F.col("price"))).cast("decimal(20,2)").alias(f"{tag}_revenue"),
+        ]
 
-    old = revenue_upto("2025-10-10 00:00:00", "old")
-    new = revenue_upto("2025-10-11 00:00:00", "new")
-    on = [old[f"old_{c}"].eqNullSafe(new[f"new_{c}"]) for c in grain]
-    joined = old.join(new, on, "full_outer")
+    groups = counted.groupBy(*grain).agg(*side("old"), *side("new"))
     changed = ~F.col("old_tickets").eqNullSafe(F.col("new_tickets")) | ~F.col("old_revenue").eqNullSafe(
         F.col("new_revenue")
     )
-    return joined.filter(changed).select(
-        *[F.coalesce(F.col(f"old_{c}"), F.col(f"new_{c}")).alias(c) for c in grain],
-        "old_tickets",
-        "new_tickets",
-        "old_revenue",
-        "new_revenue",
-    )
+    return groups.filter(changed).select(*grain, "old_tickets", "new_tickets", "old_revenue", "new_revenue")
+
+
+def revenue_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue rows whose tickets or revenue change when the loads of
+    2025-10-10 are added to those before it."""
+    bronze = read_table(spark, tables_dir, "raw_tickets", spread=True)
+    return revenue_restatement(bronze, dt.datetime(2025, 10, 10), dt.datetime(2025, 10, 11))
