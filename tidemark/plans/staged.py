@@ -19,7 +19,8 @@ from tidemark.operators.records import (
     scan_envelopes,
     type_ticket_text,
 )
-from tidemark.sources.tables import read_table
+from tidemark.session import scratch_dir
+from tidemark.sources.tables import read_table, write_snapshot
 
 LINEAGE_LOAD_TIME = dt.datetime(2025, 11, 1)
 
@@ -71,10 +72,34 @@ def typed_records_lenient_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return typed_staged_records(_landing(spark, tables_dir))
 
 
+def quarantine_cast_failures(files: DataFrame, quarantine_table: str) -> tuple[DataFrame, DataFrame]:
+    """Split staged records for a strict load.
+
+    Records with a price or purchase time that cannot be typed are written,
+    one row per failing field with the record's lineage and payload, to a new
+    snapshot of ``quarantine_table``. Returns (the quarantined rows as
+    written, the remaining records typed strictly).
+    """
+    records = staged_records(files).withColumn("record_pos", F.col("record_pos").cast("int")).persist()
+    failures = cast_failures(records)
+    lineage = records.select(
+        "file_path", "record_pos", batch_id_from_path(F.col("file_path")).alias("batch_id"),
+        F.to_json("record").alias("ticket_data"),
+    )
+    quarantined = failures.join(lineage, ["file_path", "record_pos"])
+    written = files.sparkSession.read.parquet(write_snapshot(quarantined, quarantine_table))
+    clean = records.join(failures.select("file_path", "record_pos").distinct(), ["file_path", "record_pos"], "left_anti")
+    typed = type_ticket_text(clean.select("file_path", "record_pos", F.to_json("record").alias("_text")), "_text")
+    return written, typed
+
+
 def cast_failure_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged records whose price or purchase time cannot be typed, per field."""
-    records = staged_records(_landing(spark, tables_dir)).withColumn("record_pos", F.col("record_pos").cast("int"))
-    return cast_failures(records).select("file_path", "record_pos", "field", "ticket_id", "raw_value")
+    """Staged records whose price or purchase time cannot be typed, per field,
+    as written to the quarantine table; the rest type strictly."""
+    table = scratch_dir(spark, "quarantine") + "/cast_failures"
+    written, typed = quarantine_cast_failures(_landing(spark, tables_dir), table)
+    typed.write.format("noop").mode("overwrite").save()
+    return written.select("file_path", "record_pos", "field", "ticket_id", "raw_value")
 
 
 def file_summary(files: DataFrame) -> DataFrame:
