@@ -172,7 +172,11 @@ def pseudonymize_payload(df: DataFrame, text_col: str = "ticket_data") -> DataFr
     member = r'"attendee_email"\s*:\s*"(?:[^"\\]|\\.)*"'
     replacement = F.concat(F.lit('"attendee_email_hash":"'), pseudonym(email), F.lit('"'))
     rewritten = F.regexp_replace(F.col(text_col), F.lit(member), replacement)
-    return df.withColumn(text_col, F.when(email.isNotNull(), rewritten).otherwise(F.col(text_col)))
+    # A plain substring test first, so only texts that can hold the member are parsed.
+    mentioned = F.instr(F.col(text_col), '"attendee_email"') > 0
+    return df.withColumn(
+        text_col, F.when(mentioned, F.when(email.isNotNull(), rewritten).otherwise(F.col(text_col))).otherwise(F.col(text_col))
+    )
 
 
 def pseudonymize_emails_job(spark: SparkSession, tables_dir: str) -> DataFrame:
