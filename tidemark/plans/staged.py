@@ -80,7 +80,7 @@ def quarantine_cast_failures(files: DataFrame, quarantine_table: str) -> tuple[D
     snapshot of ``quarantine_table``. Returns (the quarantined rows as
     written, the remaining records typed strictly).
     """
-    records = staged_records(files).withColumn("record_pos", F.col("record_pos").cast("int")).persist()
+    records = staged_records(files).withColumn("record_pos", F.col("record_pos").cast("int"))
     failures = cast_failures(records)
     lineage = records.select(
         "file_path", "record_pos", batch_id_from_path(F.col("file_path")).alias("batch_id"),
