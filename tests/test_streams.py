@@ -146,3 +146,20 @@ def test_raw_email_never_lands(spark):
     import hashlib
 
     assert json.loads(text)["attendee_email_hash"] == hashlib.sha256(b"someone@example.test").hexdigest()[:16]
+
+
+def test_envelope_scan_over_a_stage(spark):
+    from tidemark.sources.stage import json_envelope_scan
+
+    root = scratch_dir(spark, "test-scan")
+    stage = f"{root}/stage"
+    put(stage, "t/batch_id=b1/a.json", json.dumps({"data": [rec("K1"), rec("K2")]}), 1)
+    put(stage, "t/batch_id=b1/b.json", '{"data":[{"ticket_id":"K3"', 2)  # deliberately truncated JSON
+    put(stage, "t/adhoc/c.json", json.dumps([rec("K4")]), 3)
+    rows = {r.file_path: (r.parsed, r.top_kind, None if r.data is None else len(r.data))
+            for r in json_envelope_scan(spark, stage).select("file_path", "parsed", "top_kind", "data").collect()}
+    assert rows == {
+        "t/batch_id=b1/a.json": (True, "object", 2),
+        "t/batch_id=b1/b.json": (False, None, None),
+        "t/adhoc/c.json": (True, "array", None),
+    }
