@@ -84,17 +84,21 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(pa.array(full)), before[starts - starts[0]]
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of a batch's words, and where each text's words begin.
 
     Words are runs of letters and digits in lower case, so punctuation, line breaks and
-    capitals make no difference.
+    capitals make no difference. With ``stem``, a second column has the hashes of each word's
+    first ``stem`` characters.
     """
     plain = pc.utf8_lower(pc.replace_substring_regex(pc.fill_null(texts, ""), r"[^\p{L}\p{N}]+", " "))
     words, starts = split_words(plain)
     coded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-    return hashes[np.asarray(coded.indices)], starts
+    distinct = coded.dictionary.to_pylist()
+    forms = [distinct] if stem is None else [distinct, [word[:stem] + "*" for word in distinct]]
+    hashes = [np.fromiter(map(xxhash.xxh64_intdigest, form), np.uint64, len(form)) for form in forms]
+    order = np.asarray(coded.indices)
+    return (hashes[0][order] if stem is None else np.stack(hashes, axis=1)[order]), starts
 
 
 def text_of_each(starts: np.ndarray) -> np.ndarray:
