@@ -50,21 +50,14 @@ def payload_member_names(text: Column | str) -> Column:
 def parse_document(text: Column | str) -> Column:
     """Parse a whole text as one JSON value into a variant; NULL when invalid.
 
-    ``try_parse_json`` ignores trailing text after a complete value, so a
-    document is also required to end with the closing character of its kind.
+    ``try_parse_json`` ignores what follows a complete value, such as a second document.
+    Nothing but a single value is complete both as the only element of an array and as the
+    only member of an object, so the text must parse inside both.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_parse_json(text)
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(F.lit(True))
-    )
-    return F.when(parsed.isNotNull() & closes, parsed)
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(element.isNotNull() & member.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
 
 
 def json_kind(value: Column) -> Column:
