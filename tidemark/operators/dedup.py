@@ -38,7 +38,7 @@ def sequence_numbers(
     group_cols: Sequence[str],
     order_cols: Sequence[Column | str],
     name: str,
-    ranges: int = 16,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Number rows 1..n within each group in ``order_cols`` order (a column
     name means ascending, nulls first); with no groups, number the whole input.
@@ -46,13 +46,15 @@ def sequence_numbers(
     Rows are range-partitioned on (groups, order) and numbered within each
     range; a range's offset for a group is the size of that group's part in
     the earlier ranges. A hot group is therefore spread over many ranges
-    instead of landing in one task.
+    instead of landing in one task. There are as many ranges as the session has
+    shuffle partitions, unless ``ranges`` is given.
 
     The range assignment is written once with ``checkpoint()`` (to the shared
     checkpoint folder): range bounds come from a sample, so numbering and
     range sizes must read the same materialised assignment.
     """
     checkpoint_root(df.sparkSession)
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [_sort_expr(c) for c in order_cols]
     sort_cols = [F.col(c).asc_nulls_first() for c in group_cols] + order
     ranged = df.repartitionByRange(ranges, *sort_cols).withColumn("_range", F.spark_partition_id())
@@ -71,6 +73,6 @@ def sequence_numbers(
     )
 
 
-def surrogate_keys(df: DataFrame, order_cols: Sequence[Column | str], name: str, ranges: int = 16) -> DataFrame:
+def surrogate_keys(df: DataFrame, order_cols: Sequence[Column | str], name: str, ranges: int | None = None) -> DataFrame:
     """Number rows 1..N in ascending ``order_cols`` order (nulls first)."""
     return sequence_numbers(df, [], order_cols, name, ranges)

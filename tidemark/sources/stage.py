@@ -12,6 +12,10 @@ from pyspark.sql.window import Window
 
 from tidemark.sources import hadoop_fs
 
+# The file source needs an age limit: this one reaches back before any file time.
+ANY_AGE = "73000d"
+
+
 def utc_wallclock(ts: Column) -> Column:
     """timestamp_ntz with the UTC wall-clock time of an instant, whatever the session zone."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -59,15 +63,13 @@ def json_envelope_scan(spark: SparkSession, stage: str) -> DataFrame:
     return scan_envelopes(read_stage_files(spark, stage))
 
 
-def new_file_stream(spark: SparkSession, stage: str, max_files: int = 100, max_file_age: str = "3650d") -> DataFrame:
+def new_file_stream(spark: SparkSession, stage: str, max_files: int = 100) -> DataFrame:
     """Newly added stage files as a stream of (file_path, content, modified_at).
 
     The file source remembers seen paths in its checkpoint, so each path is
     emitted once: rewrites of a seen path and removals are ignored. New files
-    are taken oldest first, at most ``max_files`` per micro-batch. Paths are
-    remembered for ``max_file_age``; an unseen file older than that relative to
-    the newest one seen would be skipped, so keep it above the longest delay
-    between a file's modification and its arrival in the stage.
+    are taken oldest first, at most ``max_files`` per micro-batch. No file is
+    skipped for its age.
     """
     stage_uri = hadoop_fs.qualified(spark, stage)
     raw = (
@@ -75,7 +77,7 @@ def new_file_stream(spark: SparkSession, stage: str, max_files: int = 100, max_f
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", str(max_files))
-        .option("maxFileAge", max_file_age)
+        .option("maxFileAge", ANY_AGE)
         .load(stage)
     )
     return _with_file_columns(raw, stage_uri)

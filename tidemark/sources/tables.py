@@ -8,54 +8,36 @@ readable. Readers take the newest snapshot holding ``_SUCCESS``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources import hadoop_fs
 
-SNAPSHOT_PREFIX = "v="
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One input table stored as ``<tables_dir>/<name>.parquet``.
-
-    With ``spread``, a table whose scan yields fewer tasks than the session's
-    parallelism (a few large row groups) is spread round-robin before the
-    CPU-heavy steps that follow, such as JSON parsing. A table read as many
-    splits, as at scale, is left alone and costs no shuffle.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        df = spread_input(df)
-    return df
+# A snapshot's version, and the tag of the input that produced it.
+SNAPSHOT_NAME = re.compile(r"v=(\d+)(?:\.tag=(\d+))?")
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism when its scan is narrower."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table stored as ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    versions = []
+def _snapshots(spark: SparkSession, table_path: str) -> list[tuple[int, int | None, str]]:
+    """(version, tag or None, path) of every complete snapshot, oldest first."""
+    found = []
     for name in hadoop_fs.list_dirs(spark, table_path):
-        if name.startswith(SNAPSHOT_PREFIX) and name[len(SNAPSHOT_PREFIX):].isdigit():
-            versions.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(versions)
-
-
-def _snapshot(table_path: str, version: int) -> str:
-    return f"{table_path.rstrip('/')}/{SNAPSHOT_PREFIX}{version:08d}"
+        match = SNAPSHOT_NAME.fullmatch(name)
+        path = f"{table_path.rstrip('/')}/{name}"
+        if match and hadoop_fs.exists(spark, f"{path}/_SUCCESS"):
+            found.append((int(match[1]), int(match[2]) if match[2] else None, path))
+    return sorted(found, key=lambda found: found[0])
 
 
 def latest_snapshot_path(spark: SparkSession, table_path: str) -> str | None:
     """Path of the newest complete snapshot, or None when there is none."""
-    for version in reversed(_versions(spark, table_path)):
-        path = _snapshot(table_path, version)
-        if hadoop_fs.exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
+    found = _snapshots(spark, table_path)
+    return found[-1][2] if found else None
 
 
 def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -67,35 +49,24 @@ def write_snapshot(df: DataFrame, table_path: str, partition_by: list[str] | Non
                    tag: int | None = None) -> str:
     """Write ``df`` as the next snapshot of a table and return its path.
 
-    ``tag`` records which input produced the snapshot (for example a
-    micro-batch id), so a re-run can tell whether that input was applied.
+    ``tag`` records which input produced the snapshot (for example a micro-batch id). It
+    is part of the snapshot's name, so both become visible together and a re-run can tell
+    whether that input was applied.
     """
     spark = df.sparkSession
-    versions = _versions(spark, table_path)
-    path = _snapshot(table_path, (versions[-1] + 1) if versions else 1)
+    # Unfinished snapshots count too: their folders are never written to again.
+    used = [int(m[1]) for m in map(SNAPSHOT_NAME.fullmatch, hadoop_fs.list_dirs(spark, table_path)) if m]
+    path = f"{table_path.rstrip('/')}/v={max(used, default=0) + 1:08d}" + ("" if tag is None else f".tag={tag}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    if tag is not None:
-        hadoop_fs.write_text(spark, f"{path}/{TAG_FILE}", str(tag))
     return path
 
 
-TAG_FILE = "_TAG"
-
-
 def snapshot_tags(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
     """(tag, path) of every complete, tagged snapshot, oldest first."""
-    tagged = []
-    for version in _versions(spark, table_path):
-        path = _snapshot(table_path, version)
-        if not hadoop_fs.exists(spark, f"{path}/_SUCCESS"):
-            continue
-        text = hadoop_fs.read_text(spark, f"{path}/{TAG_FILE}")
-        if text is not None:
-            tagged.append((int(text), path))
-    return tagged
+    return [(tag, path) for _, tag, path in _snapshots(spark, table_path) if tag is not None]
 
 
 def latest_tag(spark: SparkSession, table_path: str) -> int | None:
