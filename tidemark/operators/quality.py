@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import read_snapshot, write_snapshot
+
 REPORT_SCHEMA = "model string, column_name string, rule string, failures bigint, passed boolean"
 
 
@@ -98,3 +100,17 @@ def contract_report(spark: SparkSession, tables: Mapping[str, DataFrame], rules:
 def contract_passed(report: DataFrame) -> bool:
     """True when every rule passed; downstream loads are blocked otherwise."""
     return report.filter(~F.col("passed")).isEmpty()
+
+
+def mark_run(report: DataFrame, table: str) -> None:
+    """Store whether a run passed its contracts, as one row: ``passed`` and ``failed_rules``."""
+    failed = F.count_if(~F.col("passed"))
+    write_snapshot(report.agg((failed == 0).alias("passed"), failed.alias("failed_rules")), table)
+
+
+def require_passed_run(spark: SparkSession, table: str) -> None:
+    """Stop a consumer when the last run failed its contracts, or none was stored."""
+    status = read_snapshot(spark, table)
+    last = status.first() if status is not None else None
+    if last is None or not last["passed"]:
+        raise RuntimeError("the last run failed its data contracts" if last else "no run was stored yet")

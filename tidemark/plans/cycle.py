@@ -31,8 +31,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.state import advance_watermarks, batch_readiness, read_watermarks, register_batches, update_batch_status
 from tidemark.plans.extract import RECORDS_PER_FILE, batch_ids, delivered_records, fetch_outcomes
-from tidemark.plans.staged import landing_quality_gate
+from tidemark.plans.staged import landing_quality_gate, quarantine_batches
 from tidemark.plans.tickets import gold_dim_events, gold_fact_revenue, model_contract_report, silver_fact_tickets
+from tidemark.operators.quality import mark_run
+from tidemark.sources import hadoop_fs
 from tidemark.sources.stage import new_file_stream, read_stage_files, stage_batch_write
 from tidemark.sources.tables import read_snapshot, write_snapshot
 from tidemark.functions.literals import ntz
@@ -74,21 +76,12 @@ class Warehouse:
         return f"{self.root}/checkpoints/bronze"
 
 
-def quarantine_batches(files: DataFrame, verdicts: DataFrame, table: str) -> DataFrame:
-    """Copy the files of quarantined batches, with the reason, to a
-    quarantine table; returns (batch_id, error_message) per such batch."""
-    from tidemark.functions.lineage import batch_id_from_path
-
-    bad = verdicts.filter(F.col("verdict") == "quarantine").select(
-        "batch_id",
-        F.concat(
-            F.lit("quarantined: "), F.col("bad_files").cast("string"), F.lit(" bad files, "),
-            F.col("cast_failures").cast("string"), F.lit(" cast failures"),
-        ).alias("error_message"),
-    )
-    held = files.withColumn("batch_id", batch_id_from_path(F.col("file_path"))).join(bad, "batch_id")
-    held.write.mode("append").parquet(table)
-    return bad
+def unseen_files(spark: SparkSession, files: DataFrame, tables: list[str]) -> DataFrame:
+    """Staged files whose path none of ``tables`` (those that exist) has."""
+    for table in tables:
+        if hadoop_fs.exists(spark, f"{table}/_SUCCESS"):
+            files = files.join(spark.read.parquet(table).select("file_path"), "file_path", "left_anti")
+    return files
 
 
 def incremental_cycle(spark: SparkSession, warehouse: Warehouse, responses: DataFrame, run_time: dt.datetime) -> DataFrame:
@@ -128,7 +121,9 @@ def incremental_cycle(spark: SparkSession, warehouse: Warehouse, responses: Data
     report = stage_batch_write(staged, warehouse.stage, RECORDS_PER_FILE)
     steps.append((4, "stage", report.agg(F.sum("files")).first()[0] or 0, "envelope files written"))
 
-    stage_files = read_stage_files(spark, warehouse.stage)
+    # Files of earlier passes were judged then.
+    stage_files = unseen_files(spark, read_stage_files(spark, warehouse.stage),
+                               [f"{warehouse.bronze}_files", warehouse.quarantine])
     verdicts = landing_quality_gate(stage_files)
     held = quarantine_batches(stage_files, verdicts, warehouse.quarantine).persist()
     failed_reports = held.select(
@@ -169,6 +164,7 @@ def incremental_cycle(spark: SparkSession, warehouse: Warehouse, responses: Data
 
     contracts = model_contract_report(spark, silver, dim, revenue)
     contract_path = write_snapshot(contracts, warehouse.gold("contract_report"))
+    mark_run(spark.read.parquet(contract_path), warehouse.orch("run_status"))
     failed = spark.read.parquet(contract_path).filter(~F.col("passed")).count()
     steps.append((10, "contracts", failed, "run failed" if failed else "run passed"))
 

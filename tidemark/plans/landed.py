@@ -32,7 +32,7 @@ def oldest_first() -> list[Column]:
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_tickets", spread=True)
+    return read_table(spark, tables_dir, "raw_tickets")
 
 
 def incremental_extract(df: DataFrame, ts_col: str, since: dt.datetime | None, until: dt.datetime,
@@ -164,19 +164,25 @@ def arrival_rate_per_interval_job(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+# An e-mail member of a JSON text; the group is its string as written, without quotes.
+EMAIL_MEMBER = r'"attendee_email"\s*:\s*"((?:[^"\\]|\\.)*+)"'
+
+
 def pseudonymize_payload(df: DataFrame, text_col: str = "ticket_data") -> DataFrame:
-    """Rewrite payload texts holding a raw ``attendee_email`` string: the member
-    becomes ``attendee_email_hash`` with the vendor's 16-hex-digit hash, so no
-    raw address is written to any later layer."""
-    email = json_text_fields(F.col(text_col), ["attendee_email"])["attendee_email"]
-    member = r'"attendee_email"\s*:\s*"(?:[^"\\]|\\.)*"'
-    replacement = F.concat(F.lit('"attendee_email_hash":"'), pseudonym(email), F.lit('"'))
-    rewritten = F.regexp_replace(F.col(text_col), F.lit(member), replacement)
-    # A plain substring test first, so only texts that can hold the member are parsed.
-    mentioned = F.instr(F.col(text_col), '"attendee_email"') > 0
-    return df.withColumn(
-        text_col, F.when(mentioned, F.when(email.isNotNull(), rewritten).otherwise(F.col(text_col))).otherwise(F.col(text_col))
-    )
+    """Rewrite JSON texts holding raw ``attendee_email`` strings, at any depth: each such
+    member becomes ``attendee_email_hash`` with the vendor's 16-hex-digit hash of its own
+    address. The rest of the text stays as written, also where it is no valid JSON."""
+    text = F.col(text_col)
+    addresses = F.regexp_extract_all(text, F.lit(EMAIL_MEMBER), F.lit(1))
+
+    def hashed(written: Column) -> Column:
+        plain = json_text_fields(F.concat(F.lit('{"a":"'), written, F.lit('"}')), ["a"])["a"]
+        return F.concat(F.lit('"attendee_email_hash":"'), pseudonym(F.coalesce(plain, written)), F.lit('"'))
+
+    members = F.transform(addresses, hashed)
+    pieces = F.zip_with(F.split(text, EMAIL_MEMBER, -1), members, lambda before, member: F.concat(before, F.coalesce(member, F.lit(""))))
+    # A plain substring test first, so only texts that can hold the member are searched.
+    return df.withColumn(text_col, F.when(F.contains(text, F.lit('"attendee_email"')), F.array_join(pieces, "")).otherwise(text))
 
 
 def pseudonymize_emails_job(spark: SparkSession, tables_dir: str) -> DataFrame:

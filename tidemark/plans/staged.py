@@ -19,14 +19,17 @@ from tidemark.operators.records import (
     scan_envelopes,
     type_ticket_text,
 )
+from tidemark.operators.state import FAILED, READY
+from tidemark.plans.landed import pseudonymize_payload
 from tidemark.session import scratch_dir
-from tidemark.sources.tables import read_table, write_snapshot
+from tidemark.sources import hadoop_fs
+from tidemark.sources.tables import materialize_table, read_table, write_snapshot
 
 LINEAGE_LOAD_TIME = dt.datetime(2025, 11, 1)
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "landing_files", spread=True)
+    return read_table(spark, tables_dir, "landing_files")
 
 
 def json_envelope_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,6 +75,18 @@ def typed_records_lenient_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return typed_staged_records(_landing(spark, tables_dir))
 
 
+def numbers_as_written(failures: DataFrame, files: DataFrame) -> DataFrame:
+    """``failures`` with numeric raw values as their file writes them, such as 1e12 or 7.50,
+    which parsing does not keep. Only files with such a failure are looked through."""
+    number = r"-?[0-9][-+.0-9eE]*"
+    joined = failures.join(files.select("file_path", "content"), "file_path")
+    literals = F.when(F.col("field") == "price", F.regexp_extract_all("content", F.lit(rf'"price"\s*:\s*({number})'), F.lit(1))).otherwise(
+        F.regexp_extract_all("content", F.lit(rf'"purchase_timestamp"\s*:\s*({number})'), F.lit(1)))
+    same = F.get(F.filter(literals, lambda text: text.try_cast("double") == F.col("raw_value").try_cast("double")), F.lit(0))
+    value = F.when(F.col("raw_value").rlike(rf"^{number}\z"), F.coalesce(same, F.col("raw_value"))).otherwise(F.col("raw_value"))
+    return joined.withColumn("raw_value", value).select(*failures.columns)
+
+
 def quarantine_cast_failures(files: DataFrame, quarantine_table: str) -> tuple[DataFrame, DataFrame]:
     """Split staged records for a strict load.
 
@@ -82,11 +97,10 @@ def quarantine_cast_failures(files: DataFrame, quarantine_table: str) -> tuple[D
     """
     records = staged_records(files).withColumn("record_pos", F.col("record_pos").cast("int"))
     failures = cast_failures(records)
-    lineage = records.select(
+    lineage = pseudonymize_payload(records.select(
         "file_path", "record_pos", batch_id_from_path(F.col("file_path")).alias("batch_id"),
-        F.to_json("record").alias("ticket_data"),
-    )
-    quarantined = failures.join(lineage, ["file_path", "record_pos"])
+        F.to_json("record").alias("ticket_data")))
+    quarantined = numbers_as_written(failures, files).join(lineage, ["file_path", "record_pos"])
     written = files.sparkSession.read.parquet(write_snapshot(quarantined, quarantine_table))
     clean = records.join(failures.select("file_path", "record_pos").distinct(), ["file_path", "record_pos"], "left_anti")
     typed = type_ticket_text(clean.select("file_path", "record_pos", F.to_json("record").alias("_text")), "_text")
@@ -161,5 +175,45 @@ def landing_quality_gate(files: DataFrame) -> DataFrame:
     return batches.withColumn("verdict", verdict)
 
 
+def quarantine_batches(files: DataFrame, verdicts: DataFrame, table: str) -> DataFrame:
+    """Copy the files of quarantined batches, with the reason, to a quarantine table.
+
+    A file that the table already has is not copied again, and raw e-mail addresses are
+    hashed. Returns (batch_id, error_message) of each batch quarantined by ``verdicts``.
+    """
+    spark = files.sparkSession
+    bad = verdicts.filter(F.col("verdict") == "quarantine").select(
+        "batch_id",
+        F.concat(
+            F.lit("quarantined: "), F.col("bad_files").cast("string"), F.lit(" bad files, "),
+            F.col("cast_failures").cast("string"), F.lit(" cast failures"),
+        ).alias("error_message"),
+    )
+    held = pseudonymize_payload(files, "content").withColumn("batch_id", batch_id_from_path(F.col("file_path"))).join(bad, "batch_id")
+    if hadoop_fs.exists(spark, f"{table}/_SUCCESS"):
+        held = held.join(spark.read.parquet(table).select("file_path"), "file_path", "left_anti").select(*held.columns)
+    held.write.mode("append").parquet(table)
+    return bad
+
+
+def apply_quality_gate(files: DataFrame, root: str) -> DataFrame:
+    """Judge staged batches and act on it, in tables under ``root``.
+
+    Quarantined batches' files go to ``quarantine/files`` with the reason, and are FAILED
+    in ``orch/batch_status``. Records of passing batches are typed strictly and written to
+    ``loaded/tickets``. Returns the verdicts.
+    """
+    verdicts = materialize_table(landing_quality_gate(files), root, "orch", "verdicts")
+    held = quarantine_batches(files, verdicts, f"{root}/quarantine/files")
+    status = verdicts.select("batch_id").join(held, "batch_id", "left").withColumn(
+        "status", F.when(F.col("error_message").isNotNull(), FAILED).otherwise(READY))
+    write_snapshot(status, f"{root}/orch/batch_status")
+    passing = files.withColumn("batch_id", batch_id_from_path(F.col("file_path"))).join(
+        verdicts.filter(F.col("verdict") == "pass").select("batch_id"), "batch_id", "left_semi")
+    write_snapshot(typed_staged_records(passing, strict_casts=True), f"{root}/loaded/tickets")
+    return verdicts
+
+
 def landing_quality_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing_quality_gate(_landing(spark, tables_dir))
+    """Verdict on each staged batch; quarantined ones are set aside and the others loaded."""
+    return apply_quality_gate(_landing(spark, tables_dir), scratch_dir(spark, "gate"))

@@ -19,7 +19,14 @@ from tidemark.operators.aggregates import approx_distinct, approx_quantiles, dai
 from tidemark.operators.dedup import latest_per_key, surrogate_keys
 from tidemark.operators.merge import drop_missing_keys, exclude_values, high_water_filter, merge_upsert
 from tidemark.operators.pagination import paginate
-from tidemark.operators.quality import Rule, check_accepted_values, check_not_null, check_unique, contract_report
+from tidemark.operators.quality import (
+    Rule,
+    check_accepted_values,
+    check_not_null,
+    check_unique,
+    contract_report,
+    mark_run,
+)
 from tidemark.operators.records import TYPED_TICKET_COLUMNS, type_ticket_text
 from tidemark.session import scratch_dir
 from tidemark.sources.tables import materialize_table, read_snapshot, read_table, write_snapshot
@@ -124,33 +131,46 @@ def model_contract_report(spark: SparkSession, silver: DataFrame, dim: DataFrame
 # ---------------------------------------------------------------- jobs
 
 
+def _stored(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """``df`` written as a table of its layer and read back."""
+    return materialize_table(df, scratch_dir(df.sparkSession, "warehouse"), layer, name)
+
+
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver_fact_tickets(read_table(spark, tables_dir, "raw_tickets", spread=True))
+    """Silver, stored: every field is typed once and strictly, whatever a report reads of it."""
+    return _stored(silver_fact_tickets(read_table(spark, tables_dir, "raw_tickets")), "silver", "fact_tickets")
 
 
 def silver_fact_tickets_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver built in full from all landed records."""
+    """Silver built in full from all landed records, as a new snapshot."""
     return _silver(spark, tables_dir)
 
 
 def gold_fact_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_fact_revenue(_silver(spark, tables_dir))
+    """Daily revenue, replaced in full."""
+    return _stored(gold_fact_revenue(_silver(spark, tables_dir)), "gold", "fact_revenue")
 
 
 def gold_dim_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_dim_events(_silver(spark, tables_dir))
+    """The event dimension, replaced in full."""
+    return _stored(gold_dim_events(_silver(spark, tables_dir)), "gold", "dim_events")
 
 
 def data_contract_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    silver = _silver(spark, tables_dir)
-    return model_contract_report(spark, silver, gold_dim_events(silver), gold_fact_revenue(silver))
+    """Verdicts on the declared rules. The run's status is stored beside them, where
+    ``require_passed_run`` finds it before anything downstream reads the tables."""
+    silver, root = _silver(spark, tables_dir), scratch_dir(spark, "contracts")
+    dim, revenue = _stored(gold_dim_events(silver), "gold", "dim_events"), _stored(gold_fact_revenue(silver), "gold", "fact_revenue")
+    report = materialize_table(model_contract_report(spark, silver, dim, revenue), root, "gold", "contract_report")
+    mark_run(report, f"{root}/gold/run_status")
+    return report
 
 
 def silver_fact_tickets_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver updated incrementally: a prior snapshot built from rows loaded up
     to 2025-10-01 is upserted with the rows loaded after its newest row, and
     the merge is written as the next snapshot (never over the one it reads)."""
-    bronze = read_table(spark, tables_dir, "raw_tickets", spread=True)
+    bronze = read_table(spark, tables_dir, "raw_tickets")
     table = scratch_dir(spark, "silver") + "/fact_tickets"
     prior = silver_fact_tickets(bronze.filter(F.col("loaded_at") <= ntz("2025-10-01 00:00:00")))
     write_snapshot(prior, table)
@@ -162,7 +182,7 @@ def silver_incremental_sequence_job(spark: SparkSession, tables_dir: str) -> Dat
     """Twelve incremental Silver updates at cutoffs 5, 10, ..., 60 days after
     2025-09-01, each reading only rows above the table's newest load and at
     most the cutoff; one row per step with the table's size and newest load."""
-    bronze = read_table(spark, tables_dir, "raw_tickets", spread=True)
+    bronze = read_table(spark, tables_dir, "raw_tickets")
     table = scratch_dir(spark, "silver-seq") + "/fact_tickets"
     start = dt.datetime(2025, 9, 1)
     steps = []
@@ -373,5 +393,5 @@ def revenue_restatement(bronze: DataFrame, old_cutoff: dt.datetime, new_cutoff:
 def revenue_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue rows whose tickets or revenue change when the loads of
     2025-10-10 are added to those before it."""
-    bronze = read_table(spark, tables_dir, "raw_tickets", spread=True)
+    bronze = read_table(spark, tables_dir, "raw_tickets")
     return revenue_restatement(bronze, dt.datetime(2025, 10, 10), dt.datetime(2025, 10, 11))
