@@ -3,6 +3,7 @@ hashes and payloads below are made up for the tests."""
 
 import datetime as dt
 import decimal
+import hashlib
 import json
 
 import pytest
@@ -17,19 +18,23 @@ from tidemark.operators.aggregates import batch_row_counts
 from tidemark.operators.dedup import latest_per_key, sequence_numbers, surrogate_keys
 from tidemark.operators.merge import high_water_filter, merge_insert_new, merge_upsert
 from tidemark.operators.pagination import paginate
-from tidemark.operators.quality import Rule, check_unique, contract_report
+from tidemark.operators.quality import Rule, check_unique, contract_report, mark_run, require_passed_run
 from tidemark.operators.state import advance_watermarks, batch_readiness, register_batches, update_batch_status
 from tidemark.plans.extract import page_outcomes
 from tidemark.plans.tickets import gold_dim_events, gold_fact_revenue, silver_fact_tickets
 from tidemark.plans.vendor_feed import bucket_label
+from tidemark.plans.landed import pseudonymize_payload
+from tidemark.plans.staged import quarantine_cast_failures
+from tidemark.sources.tables import read_snapshot, write_snapshot
+from tidemark.streaming.bronze import BronzeLoader
 
-T0 = dt.datetime(2026, 6, 28, 14, 0)
+T0 = dt.datetime(2026, 3, 11, 14, 0)
 D = decimal.Decimal
 
 BRONZE = "batch_id string, ticket_data string, source_file string, loaded_at timestamp_ntz, record_pos int"
 
 
-def ticket(tid, price=425.50, status="confirmed", ts="2026-06-28T13:00:00+00:00", **extra):
+def ticket(tid, price=27.75, status="confirmed", ts="2026-03-11T13:00:00+00:00", **extra):
     record = {"ticket_id": tid, "event_id": "EV-1", "event_name": "Night", "venue": "Hall", "category": "VIP",
               "price": price, "currency": "USD", "status": status, "purchase_timestamp": ts,
               "attendee_email_hash": "0123456789abcdef"}
@@ -43,12 +48,11 @@ def bronze(spark, rows):
 
 def test_latest_version_wins(spark):
     rows = [
-        ("b1", ticket("T-1", 425.50), "f1", T0, 0),
-        ("b2", ticket("T-1", 425.50), "f2", T0 + dt.timedelta(minutes=55), 0),
-        ("b3", ticket("T-1", 400.00), "f3", T0 + dt.timedelta(minutes=70), 0),
+        ("b2", ticket("T-8", 31.25), "f2", T0 + dt.timedelta(hours=9), 3),
+        ("b1", ticket("T-8", 19.00), "f1", T0, 7),
     ]
     silver = silver_fact_tickets(bronze(spark, rows)).collect()
-    assert [(r.ticket_id, r.price, r.batch_id) for r in silver] == [("T-1", D("400.00"), "b3")]
+    assert [(r.ticket_id, r.price, r.batch_id) for r in silver] == [("T-8", D("31.25"), "b2")]
 
 
 def test_duplicate_in_one_file_keeps_later_position(spark):
@@ -76,12 +80,12 @@ def test_price_needing_nine_integer_digits_fails(spark):
 
 
 def test_revenue_row_and_null_price(spark):
-    rows = [("b1", ticket(f"T-{i}", 425.50), "f1", T0, i) for i in range(14)]
+    rows = [("b1", ticket(f"T-{i}", 62.40), "f1", T0, i) for i in range(5)]
     rows += [("b1", ticket("N-1", 10.00, category="Std"), "f1", T0, 20), ("b1", ticket("N-2", None, category="Std"), "f1", T0, 21)]
     rows = [(b, t.replace('"category": "Std"', '"category": "Standard"'), f, l, p) for b, t, f, l, p in rows]
     revenue = {r.category: r for r in gold_fact_revenue(silver_fact_tickets(bronze(spark, rows))).collect()}
     vip = revenue["VIP"]
-    assert (vip.total_tickets, vip.total_revenue, vip.avg_ticket_price) == (14, D("5957.00"), D("425.50"))
+    assert (vip.total_tickets, vip.total_revenue, vip.avg_ticket_price) == (5, D("312.00"), D("62.40"))
     std = revenue["Standard"]
     assert (std.total_tickets, std.total_revenue, std.avg_ticket_price) == (2, D("10.00"), D("10.00"))
 
@@ -138,8 +142,8 @@ def test_latest_per_key_orders_nulls_lowest(spark):
 
 def test_time_parsing(spark):
     row = spark.range(1).select(
-        wallclock_timestamp(F.lit("2026-06-28T23:30:00-05:00")).alias("wall"),
-        iso_instant_utc(F.lit("2026-06-28T23:30:00-05:00")).alias("utc"),
+        wallclock_timestamp(F.lit("2026-03-11T23:30:00-05:00")).alias("wall"),
+        iso_instant_utc(F.lit("2026-03-11T23:30:00-05:00")).alias("utc"),
         iso_instant_utc(F.lit("")).alias("empty"),
         multi_format_utc(F.lit("10/17/2025 13:05")).alias("us"),
         multi_format_utc(F.lit("2025-10-17")).alias("day"),
@@ -147,8 +151,8 @@ def test_time_parsing(spark):
         multi_format_utc(F.lit("17/10/2025 noon")).alias("bad"),
         wallclock_timestamp(F.lit("2025-02-30T00:00:00")).alias("impossible"),
     ).first()
-    assert row.wall == dt.datetime(2026, 6, 28, 23, 30)
-    assert row.utc == dt.datetime(2026, 6, 29, 4, 30)
+    assert row.wall == dt.datetime(2026, 3, 11, 23, 30)
+    assert row.utc == dt.datetime(2026, 3, 12, 4, 30)
     assert row.empty is None and row.bad is None and row.impossible is None
     assert row.us == dt.datetime(2025, 10, 17, 13, 5)
     assert row.day == dt.datetime(2025, 10, 17)
@@ -228,17 +232,17 @@ def test_registration_is_idempotent(spark):
 
 
 def test_cursor_moves_only_after_complete_batches_and_never_back(spark):
-    marks = spark.createDataFrame([("e", "2026-06-28T14:50:00Z", "b0", T0)],
+    marks = spark.createDataFrame([("e", "2026-03-11T06:05:00Z", "b0", T0)],
                                   "entity_name string, last_watermark string, last_batch_id string, updated_at timestamp_ntz")
     proposals = spark.createDataFrame(
-        [(1, "e", "2026-06-28T14:55:00+00:00", "b1", T0), (2, "e", "2026-06-28T15:05:00Z", "b2", T0),
-         (3, "e", "2026-06-28T14:00:00Z", "b3", T0)],
+        [(1, "e", "2026-03-11T14:55:00+00:00", "b1", T0), (2, "e", "2026-03-11T15:05:00Z", "b2", T0),
+         (3, "e", "2026-03-11T14:00:00Z", "b3", T0)],
         "proposal_id bigint, entity_name string, proposed_watermark string, batch_id string, proposed_at timestamp_ntz",
     )
     audit = spark.createDataFrame([audit_row("b1", "BRONZE_COMPLETE"), audit_row("b2", "FAILED"),
                                    audit_row("b3", "BRONZE_COMPLETE")], AUDIT)
     row = advance_watermarks(marks, proposals, audit, T0).first()
-    assert (row.last_watermark, row.last_batch_id, row.advanced) == ("2026-06-28T14:55:00+00:00", "b1", True)
+    assert (row.last_watermark, row.last_batch_id, row.advanced) == ("2026-03-11T14:55:00+00:00", "b1", True)
     ready = {r.batch_id: r.state for r in batch_readiness(proposals, audit).collect()}
     assert ready == {"b1": "ready", "b2": "failed", "b3": "ready"}
 
@@ -265,3 +269,69 @@ def test_batch_row_counts_zero_when_nothing_landed(spark):
     rows = spark.createDataFrame([("b1",), ("b1",)], "batch_id string")
     batches = spark.createDataFrame([("b1",), ("b2",)], "batch_id string")
     assert sorted(batch_row_counts(rows, batches).collect()) == [("b1", 2), ("b2", 0)]
+
+
+@pytest.mark.parametrize("text, valid", [
+    ('{"data":[1]}', True), (' {"a":"]}"} ', True), ("12", True), ("null", True), ("[]", True),
+    ('{"data":[1]}{"data":[2]}', False), ('{"a":1}}', False), ("1 2", False), ("true x", False), ("1, 2", False),
+    ("1] [2", False), ('1} {"b":2', False), ("", False), ('{"data":[1', False),
+])
+def test_a_document_is_one_whole_json_value(spark, text, valid):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(parse_document("t").isNotNull()).first()[0] == valid
+
+
+def test_date_texts_must_end_with_the_date(spark):
+    texts = ["2026-03-11\n", "2026-03-11T06:05:00Z\n", "03/11/2026 06:05\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(multi_format_utc(F.col("t"))).collect()] == [None] * 3
+
+
+def test_every_address_in_a_payload_gets_its_own_hash(spark):
+    # Made-up addresses.
+    text = '{"attendee_email": "a@x.test", "price":1.50, "guest":{"attendee_email":"b\\u0040x.test"}, "note":"attendee_email"}'
+    found = pseudonymize_payload(spark.createDataFrame([(text,), (None,), ("{}",)], "ticket_data string")).collect()
+    first, second = (hashlib.sha256(a.encode()).hexdigest()[:16] for a in ("a@x.test", "b@x.test"))
+    assert found[0][0] == (f'{{"attendee_email_hash":"{first}", "price":1.50, "guest":{{"attendee_email_hash":"{second}"}},'
+                           ' "note":"attendee_email"}')
+    assert [r[0] for r in found[1:]] == [None, "{}"]
+
+
+def test_cast_failures_keep_values_as_written(spark, tmp_path):
+    content = '{"data":[{"price":123456789012.50},{"price":1e12},{"price":"abc"},{"price":2}]}'
+    files = spark.createDataFrame([("t/batch_id=b/f.json", content)], "file_path string, content string")
+    written, typed = quarantine_cast_failures(files, str(tmp_path / "held"))
+    assert [r.raw_value for r in written.orderBy("record_pos").collect()] == ["123456789012.50", "1e12", '"abc"']
+    assert typed.count() == 1
+
+
+def test_a_failed_contract_stops_consumers(spark, tmp_path):
+    report = spark.createDataFrame([("m", "c", "unique", 2, False)], "model string, column_name string, rule string, failures long, passed boolean")
+    table = str(tmp_path / "status")
+    with pytest.raises(RuntimeError):
+        require_passed_run(spark, table)
+    mark_run(report, table)
+    with pytest.raises(RuntimeError):
+        require_passed_run(spark, table)
+    mark_run(report.filter("passed"), table)
+    require_passed_run(spark, table)
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_a_batch_with_one_unreadable_file_stays_failed(spark, tmp_path, order):
+    """The files arrive in different loads, and are loaded again afterwards."""
+    rows = [("t/batch_id=b/1.json", '{"data":[{"ticket_id":"T-1"}]}', T0), ("t/batch_id=b/2.json", '{"data":[]}{"data":[]}', T0)]
+    files = [spark.createDataFrame([row], "file_path string, content string, modified_at timestamp_ntz") for row in rows]
+    audit = str(tmp_path / "audit")
+    registered = spark.createDataFrame([("b", T0)], "batch_id string, created_at timestamp_ntz")
+    for name, kind in (("source_name", "string"), ("entity_name", "string"), ("stage_path", "string"), ("run_id", "string"),
+                       ("status", "string"), ("record_count_expected", "long"), ("record_count_loaded", "long"),
+                       ("updated_at", "timestamp_ntz"), ("error_message", "string")):
+        registered = registered.withColumn(name, F.lit(None).cast(kind))
+    write_snapshot(registered, audit)
+    loader = BronzeLoader(spark, str(tmp_path / "bronze"), audit)
+    for number in (*order, *order):
+        loader.load(files[number])
+    row = read_snapshot(spark, audit).first()
+    assert row.status == "FAILED" and "2.json" in row.error_message
+    assert loader.bronze().count() == 1

@@ -28,7 +28,7 @@ def tables(data_dir):
 
 
 def test_silver_keeps_top_row_per_key_before_the_shuffle(spark, tables):
-    plan = plan_of(spark, tickets.silver_fact_tickets_full_job(spark, tables))
+    plan = plan_of(spark, tickets.silver_fact_tickets(read_table(spark, tables, "raw_tickets")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "ReadSchema: struct<batch_id:string,ticket_data:string,source_file:string,loaded_at:timestamp_ntz,record_pos:int>" in plan
 
@@ -42,7 +42,7 @@ def test_incremental_silver_pushes_the_high_water_mark_to_the_scan(spark, tables
 
 
 def test_revenue_aggregates_partially_before_the_shuffle(spark, tables):
-    plan = plan_of(spark, tickets.gold_fact_revenue_job(spark, tables))
+    plan = plan_of(spark, tickets.gold_fact_revenue(tickets.silver_fact_tickets_full_job(spark, tables)))
     assert "partial_sum" in plan and "partial_count" in plan
 
 
