@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import map_batches, read_texts, written
 
-MIN_PAGES = 5  # pages of one host from which a repeated element is template
+# An element is template if at least so many pages of its host have it, and such a share of them.
+MIN_PAGES, MIN_SHARE = 5, 0.05
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -145,7 +146,9 @@ def main_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
                                  f"page_id {kinds['page_id']}, url {kinds['url']}, host string, blocks array<string>,"
                                  " frames array<array<long>>").withColumn("row", F.monotonically_increasing_id()), "pages")
     own = parsed.select("row", "host", F.explode(F.array_distinct(F.flatten("frames"))).alias("frame"))
-    template = own.groupBy("host", "frame").count().where(F.col("count") >= min_pages).drop("count")
+    sizes = parsed.groupBy("host").agg((F.count("*") * MIN_SHARE).alias("least"))
+    template = (own.groupBy("host", "frame").count().where(F.col("count") >= min_pages)
+                .join(sizes, "host").where("count >= least").select("host", "frame"))
     repeated = own.join(template, ["host", "frame"]).groupBy("row").agg(F.collect_list("frame").alias("template"))
     own_blocks = F.expr("filter(blocks, (b, i) -> template is null or not arrays_overlap(frames[i], template))")
     return (parsed.join(repeated, "row", "left").select("page_id", "url", F.array_join(own_blocks, "\n").alias("text"))
