@@ -1,6 +1,6 @@
 """Main text of web pages, by removing what a site repeats on its pages.
 
-Every page is parsed once. Each element that can frame a page has a hash of its whole
+Each element that can frame a page has a hash of its whole
 content, and Spark counts on how many pages of a host each hash occurs. Elements that
 recur on many pages of their host are the site's template and are removed, besides those
 whose name or class says that they are menus, notices, adverts and the like.
@@ -135,23 +135,34 @@ def main_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """
     kinds = {name: pages.schema[name].dataType.simpleString() for name in ("page_id", "url")}
 
-    def parse(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def frames_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        frames = [sorted({frame for block in parse_page(page)[1] for frame in block}) for page in batch.column("html").to_pylist()]
+        return pa.RecordBatch.from_arrays([batch.column("page_id"), hosts(batch), pa.array(frames, pa.list_(pa.int64()))],
+                                          ["page_id", "host", "frames"])
+
+    def blocks_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [parse_page(page) for page in batch.column("html").to_pylist()]
         return pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("url"), pa.array(map(host_of, batch.column("url").to_pylist()), pa.string()),
-             pa.array([b for b, _ in found], pa.list_(pa.string())), pa.array([f for _, f in found], pa.list_(pa.list_(pa.int64())))],
-            ["page_id", "url", "host", "blocks", "frames"])
-
-    parsed = written(map_batches(pages.select("page_id", "url", "html"), parse,
-                                 f"page_id {kinds['page_id']}, url {kinds['url']}, host string, blocks array<string>,"
-                                 " frames array<array<long>>").withColumn("row", F.monotonically_increasing_id()), "pages")
-    own = parsed.select("row", "host", F.explode(F.array_distinct(F.flatten("frames"))).alias("frame"))
-    sizes = parsed.groupBy("host").agg((F.count("*") * MIN_SHARE).alias("least"))
+            [batch.column("page_id"), batch.column("url"), hosts(batch), pa.array([b for b, _ in found], pa.list_(pa.string())),
+             pa.array([f for _, f in found], pa.list_(pa.list_(pa.int64())))], ["page_id", "url", "host", "blocks", "frames"])
+
+    def hosts(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array(map(host_of, batch.column("url").to_pylist()), pa.string())
+
+    # Parsing twice costs less than keeping all texts between the two passes.
+    own = written(map_batches(pages.select("page_id", "url", "html"), frames_of,
+                              f"page_id {kinds['page_id']}, host string, frames array<long>"), "frames")
+    sizes = own.groupBy("host").agg((F.count("*") * MIN_SHARE).alias("least"))
+    own = own.select("page_id", "host", F.explode("frames").alias("frame"))
     template = (own.groupBy("host", "frame").count().where(F.col("count") >= min_pages)
                 .join(sizes, "host").where("count >= least").select("host", "frame"))
-    repeated = own.join(template, ["host", "frame"]).groupBy("row").agg(F.collect_list("frame").alias("template"))
+    repeated = (own.join(template, ["host", "frame"]).groupBy("page_id", "host").agg(F.collect_set("frame").alias("template"))
+                .withColumnsRenamed({"page_id": "of_page", "host": "of_host"}))
+    parsed = map_batches(pages.select("page_id", "url", "html"), blocks_of,
+                         f"page_id {kinds['page_id']}, url {kinds['url']}, host string, blocks array<string>, frames array<array<long>>")
     own_blocks = F.expr("filter(blocks, (b, i) -> template is null or not arrays_overlap(frames[i], template))")
-    return (parsed.join(repeated, "row", "left").select("page_id", "url", F.array_join(own_blocks, "\n").alias("text"))
+    same_page = F.col("page_id").eqNullSafe(F.col("of_page")) & (F.col("host") == F.col("of_host"))
+    return (parsed.join(repeated, same_page, "left").select("page_id", "url", F.array_join(own_blocks, "\n").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 
