@@ -15,6 +15,7 @@ TABLES = [
     "cursor_proposals",
     "watermarks",
     "vendor_records",
+    "api_replies",
 ]
 
 

@@ -682,3 +682,124 @@ SELECT step, cutoff,
        (SELECT max(loaded_at) FROM keyed WHERE loaded_at <= cutoff) AS max_loaded
 FROM steps
 """
+
+# ---------------------------------------------------------------- batches through the layers
+
+BATCH_RECORD_ACCOUNTING_SQL = f"""
+WITH s AS ({SILVER_FACT_TICKETS_SQL}),
+l AS (SELECT batch_id, count(*) AS landed, count(*) FILTER (WHERE {_KEY} IS NULL) AS keyless FROM raw_tickets GROUP BY 1),
+c AS (SELECT batch_id, count(*) AS current,
+             count(*) FILTER (WHERE ticket_status NOT IN ('cancelled', 'refunded')) AS in_revenue FROM s GROUP BY 1)
+SELECT l.batch_id, landed, keyless, coalesce(current, 0) AS current, landed - keyless - coalesce(current, 0) AS superseded,
+       coalesce(in_revenue, 0) AS in_revenue
+FROM l LEFT JOIN c ON l.batch_id = c.batch_id
+"""
+
+# A version is in the first five-minute snapshot after it loads unless the same ticket's next version is, too.
+SILVER_LOAD_LATENCY_SQL = f"""
+WITH v AS (
+  SELECT batch_id, {_KEY} AS ticket_id, loaded_at, source_file, record_pos,
+         make_timestamp(CAST(ceil(epoch_us(loaded_at) / 300000000.0) AS BIGINT) * 300000000) AS seen_at
+  FROM raw_tickets WHERE {_KEY} IS NOT NULL),
+n AS (SELECT *, lead(seen_at) OVER (PARTITION BY ticket_id ORDER BY loaded_at, source_file NULLS FIRST, record_pos, batch_id) AS next_at FROM v),
+f AS (SELECT batch_id, min(seen_at) AS snapshot_at FROM n WHERE next_at IS NULL OR next_at > seen_at GROUP BY 1),
+r AS (SELECT batch_id, min(created_at) AS registered_at FROM batch_audit GROUP BY 1)
+SELECT r.batch_id, registered_at, snapshot_at,
+       CAST(CAST(epoch_us(snapshot_at) - epoch_us(registered_at) AS DECIMAL(24,0)) / 1000000 AS DECIMAL(18,6)) AS latency_seconds
+FROM r LEFT JOIN f ON r.batch_id = f.batch_id
+"""
+
+_FAILED_BATCHES = """(SELECT batch_id FROM (SELECT * FROM batch_audit QUALIFY row_number() OVER (PARTITION BY batch_id
+    ORDER BY updated_at DESC, created_at DESC, status DESC NULLS LAST) = 1) a WHERE status = 'FAILED')"""
+
+RESTORE_AFTER_FAILED_BATCHES_SQL = f"""
+WITH o AS ({SILVER_FACT_TICKETS_SQL}),
+n AS ({_silver(f"(SELECT * FROM raw_tickets WHERE batch_id NOT IN {_FAILED_BATCHES})")})
+SELECT o.ticket_id, CASE WHEN n.ticket_id IS NULL THEN 'removed' ELSE 'restored' END AS outcome,
+       o.batch_id AS old_batch_id, n.batch_id AS new_batch_id, o.ticket_status AS old_status, n.ticket_status AS new_status,
+       o.price AS old_price, n.price AS new_price
+FROM o LEFT JOIN n ON o.ticket_id = n.ticket_id WHERE o.batch_id IN {_FAILED_BATCHES}
+"""
+
+EVENT_ATTRIBUTE_HISTORY_SQL = f"""
+WITH t AS (SELECT * FROM ({SILVER_FACT_TICKETS_SQL}) s WHERE event_id IS NOT NULL AND purchase_timestamp IS NOT NULL),
+b AS (SELECT *, row_number() OVER w AS n, lag(event_name) OVER w AS name_before, lag(venue) OVER w AS venue_before
+      FROM t WINDOW w AS (PARTITION BY event_id ORDER BY purchase_timestamp, ticket_id)),
+r AS (SELECT *, sum(CASE WHEN n = 1 OR event_name IS DISTINCT FROM name_before OR venue IS DISTINCT FROM venue_before
+                         THEN 1 ELSE 0 END) OVER (PARTITION BY event_id ORDER BY n) AS version FROM b),
+g AS (SELECT event_id, CAST(version AS BIGINT) AS version, any_value(event_name) AS event_name, any_value(venue) AS venue,
+             min(purchase_timestamp) AS valid_from, count(*) AS tickets FROM r GROUP BY 1, 2)
+SELECT event_id, version, event_name, venue, valid_from, lead(valid_from) OVER w AS valid_to,
+       lead(version) OVER w IS NULL AS is_current, tickets
+FROM g WINDOW w AS (PARTITION BY event_id ORDER BY version)
+"""
+
+COMPACT_BRONZE_SQL = f"SELECT batch_id, source_file, record_pos, loaded_at, {_KEY} AS ticket_id FROM raw_tickets"
+
+GATED_GOLD_PUBLISH_SQL = f"""
+WITH v AS (SELECT bool_and(passed) AS passed FROM ({DATA_CONTRACT_REPORT_SQL}) c),
+o AS ({_revenue(_silver("(SELECT * FROM raw_tickets WHERE loaded_at <= TIMESTAMP '2025-10-01 00:00:00')"))}),
+n AS ({GOLD_FACT_REVENUE_SQL})
+SELECT n.*, 'new' AS build FROM n, v WHERE passed
+UNION ALL SELECT o.*, 'previous' FROM o, v WHERE NOT passed
+"""
+
+# Passing batches load first; released records follow, unless a ticket is taken by then.
+LOAD_RELEASED_BATCHES_SQL = f"""
+WITH el AS ({_LANDED_ELEMENTS}),
+bad AS (SELECT batch_id FROM ({LANDING_QUALITY_GATE_SQL}) g WHERE verdict = 'quarantine'),
+held AS (SELECT {_KEY} AS k FROM raw_tickets WHERE {_KEY} IS NOT NULL
+         UNION SELECT ticket_id FROM el WHERE ticket_id IS NOT NULL AND batch_id NOT IN (SELECT batch_id FROM bad)),
+typed AS (SELECT * FROM el WHERE batch_id IN (SELECT batch_id FROM bad)
+          AND (file_path, record_pos) NOT IN (SELECT (file_path, record_pos) FROM ({_FAILURES}) f)),
+ranked AS (SELECT *, rank() OVER (PARTITION BY ticket_id ORDER BY modified_at, file_path) AS unit_rank FROM typed)
+SELECT batch_id, file_path AS source_file, record_pos, ticket_id FROM ranked
+WHERE ticket_id IS NULL OR (unit_rank = 1 AND ticket_id NOT IN (SELECT k FROM held))
+"""
+
+# ---------------------------------------------------------------- scans of the vendor API
+
+EXTRACTION_CONTINUITY_SQL = _PAGES + f"""
+, c AS (SELECT ok.fetch_id, r.entity_name, {_instant("json_extract_string(try_cast(r.body AS JSON), '$.meta.watermark_used')")} AS since_utc,
+               {_instant("ok.next_cursor")} AS until_utc
+        FROM ok JOIN used u ON u.fetch_id = ok.fetch_id AND u.page = 1 JOIN vendor_responses r ON r.response_id = u.response_id),
+g AS (SELECT *, CAST(CAST(epoch_us(since_utc) - epoch_us(lag(until_utc) OVER (PARTITION BY entity_name ORDER BY until_utc, fetch_id))
+                          AS DECIMAL(24,0)) / 1000000 AS DECIMAL(18,6)) AS gap_seconds
+      FROM c WHERE since_utc IS NOT NULL AND until_utc IS NOT NULL)
+SELECT fetch_id, entity_name, since_utc, until_utc, gap_seconds,
+       CASE WHEN gap_seconds IS NULL THEN 'first' WHEN gap_seconds > 0 THEN 'gap' WHEN gap_seconds < 0 THEN 'overlap' ELSE 'joined' END AS verdict
+FROM g
+"""
+
+_SCANS = f"""
+WITH q AS (SELECT *, try_cast(body AS JSON) AS doc FROM api_replies WHERE attempt BETWEEN 1 AND 3
+           QUALIFY row_number() OVER (PARTITION BY scan_id, request_since, page, attempt ORDER BY reply_id) = 1),
+e AS (SELECT * FROM q WHERE http_status = 200 OR (http_status BETWEEN 400 AND 499 AND http_status <> 429)
+      QUALIFY row_number() OVER (PARTITION BY scan_id, request_since, page ORDER BY attempt) = 1),
+good AS (SELECT * FROM e WHERE http_status = 200),
+p1 AS (SELECT scan_id, greatest(1, CAST(doc -> '$.meta.total_pages' AS INTEGER)) AS total_pages,
+              doc ->> '$.meta.watermark_used' AS since, doc ->> '$.meta.current_server_time' AS next_cursor, reply_id
+       FROM good WHERE page = 1 AND request_since IS NOT DISTINCT FROM nullif(stored_cursor, '')),
+pages AS (SELECT scan_id, reply_id, next_cursor, total_pages FROM p1
+          UNION ALL SELECT g.scan_id, g.reply_id, p1.next_cursor, p1.total_pages FROM p1 JOIN good g ON g.scan_id = p1.scan_id
+          AND g.page BETWEEN 2 AND p1.total_pages AND g.request_since IS NOT DISTINCT FROM p1.since),
+whole AS (SELECT *, count(*) OVER (PARTITION BY scan_id) AS answered FROM pages),
+x AS (SELECT w.scan_id, g.page, g.entity_name, w.next_cursor, CAST(g.doc -> '$.data' AS JSON[]) AS arr
+      FROM whole w JOIN good g ON g.reply_id = w.reply_id WHERE answered = total_pages AND json_type(g.doc -> '$.data') = 'ARRAY'),
+y AS (SELECT scan_id, page, entity_name, next_cursor, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS record_index, unnest(arr) AS r FROM x),
+z AS (SELECT *, r ->> '$.ticket_id' AS ticket_id, r ->> '$.purchase_timestamp' AS sold FROM y),
+scanned AS (SELECT *, {_instant("sold")} AS sold_at FROM z
+            WHERE NOT coalesce({_instant("sold")} > {_instant("next_cursor")}, false))
+"""
+
+PAGED_API_SCAN_SQL = _SCANS + "SELECT scan_id, page, record_index, entity_name, ticket_id, next_cursor FROM scanned"
+
+EXTRACT_FROM_STORED_CURSORS_SQL = _SCANS + f"""
+, c AS (SELECT DISTINCT a.entity_name, last_watermark IS NULL OR last_watermark = '' AS is_backfill,
+               CASE WHEN last_watermark IS NULL OR last_watermark = '' THEN TIMESTAMP '2025-10-25 00:00:00'
+                    ELSE {_instant("last_watermark")} END AS since_used
+        FROM api_replies a LEFT JOIN watermarks w ON w.entity_name = a.entity_name)
+SELECT scan_id, page, record_index, s.entity_name, ticket_id, is_backfill, since_used, TIMESTAMP '2025-11-01 00:00:00' AS next_cursor
+FROM scanned s JOIN c ON c.entity_name = s.entity_name
+WHERE sold_at > since_used AND sold_at <= TIMESTAMP '2025-11-01 00:00:00'
+"""
