@@ -77,16 +77,17 @@ def find_secrets(files: DataFrame, ledger: str, rules: list[Kind] = RULES) -> Da
     spark = files.sparkSession
     named = files.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
     scan_unseen(named.select("blob", "text"), ledger, rules)
-    kinds = [rule.name for rule in rules]
 
     def count(kind: str) -> Column:
         return F.count_if(F.col("kind") == kind).alias(f"n_{kind}")
 
     current = F.array(*(F.lit(rule_version(rule)) for rule in rules))
-    finding = F.explode_outer("findings").alias("finding")
+    # A blob can also have findings of rules that have changed since; these no longer count.
+    scanned_with = F.array_intersect("rules", current)
+    valid = F.transform(scanned_with, lambda rule: F.substring_index(rule, "@", 1))
+    finding = F.explode_outer(F.filter("findings", lambda found: F.array_contains(valid, found["kind"]))).alias("finding")
     by_blob = (read_ledger(spark, ledger).where(F.arrays_overlap("rules", current))
-               .select("blob", finding).select("blob", "finding.*").distinct()
-               .where(F.col("kind").isNull() | F.col("kind").isin(*kinds)).groupBy("blob")
+               .select("blob", finding).select("blob", "finding.*").distinct().groupBy("blob")
                .agg(*map(count, BASE), F.sha2(joined_spans(F.col("kind").isin(*BASE)), 256).alias("base_sha256"),
                     joined_spans(F.col("kind").isNotNull()).alias("spans")))
     return named.select("doc_id", "blob").join(by_blob, "blob").drop("blob")
