@@ -13,7 +13,8 @@ Order of steps (each a Spark job; the driver only holds ids and counts):
 7. wait: classify the extracted batches ready, failed or waiting;
 8. advance cursors of entities whose batch reached Bronze, never backwards;
 9. update Silver incrementally and rebuild both Gold tables;
-10. evaluate the contract rules; any failed rule marks the run failed.
+10. evaluate the contract rules: consumers see the new Gold tables only if all
+    pass; any failed rule marks the run failed.
 
 An empty extract stages nothing and keeps the cursor, but the models still
 run, so a pass that crashed after moving a cursor is repaired by the next.
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.state import advance_watermarks, batch_readiness, read_watermarks, register_batches, update_batch_status
 from tidemark.plans.extract import RECORDS_PER_FILE, batch_ids, delivered_records, fetch_outcomes
 from tidemark.plans.staged import landing_quality_gate, quarantine_batches
-from tidemark.plans.tickets import gold_dim_events, gold_fact_revenue, model_contract_report, silver_fact_tickets
-from tidemark.operators.quality import mark_run
+from tidemark.plans.publish import publish_if_passed
+from tidemark.plans.tickets import gold_dim_events, gold_fact_revenue, silver_fact_tickets
 from tidemark.sources import hadoop_fs
 from tidemark.sources.stage import new_file_stream, read_stage_files, stage_batch_write
 from tidemark.sources.tables import read_snapshot, write_snapshot
@@ -158,15 +159,14 @@ def incremental_cycle(spark: SparkSession, warehouse: Warehouse, responses: Data
 
     silver_path = write_snapshot(silver_fact_tickets(bronze, read_snapshot(spark, warehouse.silver)), warehouse.silver)
     silver = spark.read.parquet(silver_path)
-    dim = spark.read.parquet(write_snapshot(gold_dim_events(silver, run_time), warehouse.gold("dim_events")))
-    revenue = spark.read.parquet(write_snapshot(gold_fact_revenue(silver), warehouse.gold("fact_revenue")))
-    steps.append((9, "models", silver.count(), f"{dim.count()} events, {revenue.count()} revenue rows"))
-
-    contracts = model_contract_report(spark, silver, dim, revenue)
-    contract_path = write_snapshot(contracts, warehouse.gold("contract_report"))
-    mark_run(spark.read.parquet(contract_path), warehouse.orch("run_status"))
-    failed = spark.read.parquet(contract_path).filter(~F.col("passed")).count()
-    steps.append((10, "contracts", failed, "run failed" if failed else "run passed"))
+    built = {"dim_events": write_snapshot(gold_dim_events(silver, run_time), warehouse.gold("dim_events")),
+             "fact_revenue": write_snapshot(gold_fact_revenue(silver), warehouse.gold("fact_revenue"))}
+    events, revenue = (spark.read.parquet(path).count() for path in built.values())
+    steps.append((9, "models", silver.count(), f"{events} events, {revenue} revenue rows"))
+
+    passed = publish_if_passed(spark, warehouse.root, silver, built)
+    failed = read_snapshot(spark, warehouse.gold("contract_report")).filter(~F.col("passed")).count()
+    steps.append((10, "contracts", failed, "run passed" if passed else "run failed"))
 
     outcomes.unpersist()
     batches.unpersist()
