@@ -1,15 +1,18 @@
 """Main text of web pages, by removing what a site repeats on its pages.
 
-Each element that can frame a page has a hash of its whole
-content, and Spark counts on how many pages of a host each hash occurs. Elements that
-recur on many pages of their host are the site's template and are removed, besides those
-whose name or class says that they are menus, notices, adverts and the like.
+Each element that can be a part of a site's template has a hash of its whole content.
+Spark counts for each hash how many pages of a host have it with different text around
+it. Such elements are template and are removed, besides those whose name or class says
+that they are menus, notices, adverts and the like. An article that a site has at several
+addresses recurs too, but with the same text around it, and stays.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import map_batches, read_texts, written
 
-# An element is template if at least so many pages of its host have it, and such a share of them.
+# An element is template if so many pages of its host that differ around it have it, and such a share of them.
 MIN_PAGES, MIN_SHARE = 5, 0.05
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
@@ -35,14 +38,27 @@ OUTSIDE_WORDS = frozenset(
     " respond share sharing sidebar social sponsored subscribe toolbar widget".split())
 HOLDS = frozenset("has with no without".split())
 ARTICLE = frozenset(("article", "main"))
-FRAMES = frozenset("div section ul ol table dl p blockquote figure details center".split())
+PARAGRAPHS = frozenset(("p", "blockquote"))
+FRAMES = frozenset("div section ul ol table dl figure details center".split()) | PARAGRAPHS | ARTICLE
+WORD = (1 << 63) - 1
 
 
-class Element:
-    __slots__ = ("name", "outside", "article", "begin", "number")
+class Element(NamedTuple):
+    name: str
+    outside: bool
+    begin: int  # its place in the page
+    first: int  # the number of its first text block
+    around: int  # the number of the article around it, 0 for the page
+    articles: int  # how many articles began before it
 
-    def __init__(self, name: str, outside: bool, article: bool, begin: int, number: int):
-        self.name, self.outside, self.article, self.begin, self.number = name, outside, article, begin, number
+
+class Frame(NamedTuple):
+    """An element that may be template: text blocks ``first`` to before ``last``."""
+
+    content: int  # hash of what recurs
+    rest: int  # hash of the text around it
+    first: int
+    last: int
 
 
 def is_outside(name: str, attributes: str, within_article: bool) -> bool:
@@ -59,36 +75,37 @@ def is_outside(name: str, attributes: str, within_article: bool) -> bool:
     return False
 
 
-def parse_page(page: str | None) -> tuple[list[str], list[list[int]]]:
-    """Text blocks of a page's main part in order, and the hashes of the frames around each.
+def parse_page(page: str | None) -> tuple[list[str], list[Frame]]:
+    """Text blocks of a page in order, without those marked as no main text, and its frames.
 
-    A page with ``article`` or ``main`` elements has its text in them, and what repeats
-    there is text, not template, so their blocks have no hashes. Elements left open end
-    with the page, or where an element around them ends.
+    Elements left open end with the page, or where an element around them ends.
     """
     page = page or ""
-    blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+    blocks: list[str] = []
     stack: list[Element] = []
-    hashes: dict[int, int] = {}
+    closed: list[tuple[Element, int, int, bool]] = []
+    articles = [(0, 0)]  # text blocks of the page and of each article
+    within = [0]
     text: list[str] = []
-    hidden = inside = 0
+    hidden = 0
 
     def flush() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if block and not hidden:
-            blocks.append((block, inside > 0, tuple(e.number for e in stack if e.name in FRAMES)))
+            blocks.append(block)
 
     def close(count: int, end: int) -> None:
-        nonlocal hidden, inside
+        nonlocal hidden
         for _ in range(count):
             element = stack.pop()
             hidden -= element.outside
-            inside -= element.article
-            if element.name in FRAMES:
-                hashes[element.number] = xxhash.xxh64_intdigest(page[element.begin : end].encode("utf-8", "replace")) >> 1
+            if element.name in ARTICLE:
+                articles[within.pop()] = element.first, len(blocks)
+            if element.name in FRAMES and element.first < len(blocks):
+                closed.append((element, end, len(blocks), len(articles) > element.articles))
 
-    last = number = 0
+    last = 0
     for token in TOKEN.finditer(page):
         if not hidden:
             text.append(page[last : token.start()])
@@ -107,16 +124,46 @@ def parse_page(page: str | None) -> tuple[list[str], list[list[int]]]:
         elif name not in VOID and name not in INLINE:
             if stack and stack[-1].name == name and name in ("p", "li", "tr", "td", "th", "option", "dt", "dd"):
                 close(1, token.start())
-            number += 1
-            stack.append(Element(name, is_outside(name, token[4], inside > 0), name in ARTICLE, token.start(), number))
+            stack.append(Element(name, is_outside(name, token[4], len(within) > 1), token.start(), len(blocks), within[-1], len(articles)))
             hidden += stack[-1].outside
-            inside += stack[-1].article
+            if name in ARTICLE:
+                within.append(len(articles))
+                articles.append((len(blocks), len(blocks)))
     text.append("" if hidden else page[last:])
     flush()
     close(len(stack), len(page))
-    marked = any(within for _, within, _ in blocks)
-    kept = [(block, [] if within else [hashes[i] for i in frames]) for block, within, frames in blocks if within or not marked]
-    return [block for block, _ in kept], [frames for _, frames in kept]
+    articles[0] = 0, len(blocks)
+    return blocks, frames_of(page, blocks, closed, articles)
+
+
+def frames_of(page: str, blocks: list[str], closed: list[tuple[Element, int, int, bool]], articles: list[tuple[int, int]]) -> list[Frame]:
+    """The elements of a page that are template if they recur.
+
+    The text around an element is that of its article, if it is in one. Some elements are
+    taken for text, though they may recur:
+
+    - paragraphs of an article, and an article with most of the page's text, or what holds it;
+    - other paragraphs, as short ones recur by chance. They only count together with all
+      text before them, or all after them.
+    """
+    hashes = [xxhash.xxh64_intdigest(block.encode("utf-8", "replace")) for block in blocks]
+    sums, sizes = list(accumulate(hashes, initial=0)), list(accumulate(map(len, blocks), initial=0))
+    down = up = []
+    frames = []
+    for element, end, last, holds_article in closed:
+        first = element.first
+        if element.name in PARAGRAPHS:
+            if element.around:
+                continue
+            if not down:
+                down = list(accumulate(hashes, lambda all_before, own: (all_before * 31 + own) & WORD, initial=1))
+                up = list(accumulate(reversed(hashes), lambda all_after, own: (all_after * 37 + own) & WORD, initial=2))[::-1]
+            frames += [Frame(down[last], sums[-1] - sums[last] & WORD, first, last), Frame(up[first], sums[first] & WORD, first, last)]
+        elif not holds_article or 2 * (sizes[last] - sizes[first]) <= sizes[-1]:
+            begin, stop = articles[element.around]
+            content = xxhash.xxh64_intdigest(page[element.begin : end].encode("utf-8", "replace")) & WORD
+            frames.append(Frame(content, sums[stop] - sums[begin] - sums[last] + sums[first] & WORD, first, last))
+    return frames
 
 
 def host_of(url: str | None) -> str:
@@ -135,33 +182,35 @@ def main_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """
     kinds = {name: pages.schema[name].dataType.simpleString() for name in ("page_id", "url")}
 
-    def frames_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        frames = [sorted({frame for block in parse_page(page)[1] for frame in block}) for page in batch.column("html").to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column("page_id"), hosts(batch), pa.array(frames, pa.list_(pa.int64()))],
-                                          ["page_id", "host", "frames"])
+    def frames_in(batch: pa.RecordBatch) -> pa.RecordBatch:
+        frames = [[frame._asdict() for frame in parse_page(page)[1]] for page in batch.column("html").to_pylist()]
+        kind = pa.list_(pa.struct([(name, pa.int64()) for name in Frame._fields]))
+        return pa.RecordBatch.from_arrays([*keys(batch), pa.array(frames, kind)], ["page_id", "host", "page", "frames"])
 
-    def blocks_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [parse_page(page) for page in batch.column("html").to_pylist()]
-        return pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("url"), hosts(batch), pa.array([b for b, _ in found], pa.list_(pa.string())),
-             pa.array([f for _, f in found], pa.list_(pa.list_(pa.int64())))], ["page_id", "url", "host", "blocks", "frames"])
+    def blocks_in(batch: pa.RecordBatch) -> pa.RecordBatch:
+        blocks = [parse_page(page)[0] for page in batch.column("html").to_pylist()]
+        return pa.RecordBatch.from_arrays([*keys(batch), batch.column("url"), pa.array(blocks, pa.list_(pa.string()))],
+                                          ["page_id", "host", "page", "url", "blocks"])
 
-    def hosts(batch: pa.RecordBatch) -> pa.Array:
-        return pa.array(map(host_of, batch.column("url").to_pylist()), pa.string())
+    def keys(batch: pa.RecordBatch) -> list[pa.Array]:
+        """What tells pages apart, also those that share a ``page_id``."""
+        prints = [xxhash.xxh64_intdigest((page or "").encode("utf-8", "replace")) & WORD for page in batch.column("html").to_pylist()]
+        return [batch.column("page_id"), pa.array(map(host_of, batch.column("url").to_pylist()), pa.string()), pa.array(prints, pa.int64())]
 
     # Parsing twice costs less than keeping all texts between the two passes.
-    own = written(map_batches(pages.select("page_id", "url", "html"), frames_of,
-                              f"page_id {kinds['page_id']}, host string, frames array<long>"), "frames")
+    key = f"page_id {kinds['page_id']}, host string, page long"
+    own = written(map_batches(pages.select("page_id", "url", "html"), frames_in,
+                              f"{key}, frames array<struct<{', '.join(f'{name}: long' for name in Frame._fields)}>>"), "frames")
     sizes = own.groupBy("host").agg((F.count("*") * MIN_SHARE).alias("least"))
-    own = own.select("page_id", "host", F.explode("frames").alias("frame"))
-    template = (own.groupBy("host", "frame").count().where(F.col("count") >= min_pages)
-                .join(sizes, "host").where("count >= least").select("host", "frame"))
-    repeated = (own.join(template, ["host", "frame"]).groupBy("page_id", "host").agg(F.collect_set("frame").alias("template"))
-                .withColumnsRenamed({"page_id": "of_page", "host": "of_host"}))
-    parsed = map_batches(pages.select("page_id", "url", "html"), blocks_of,
-                         f"page_id {kinds['page_id']}, url {kinds['url']}, host string, blocks array<string>, frames array<array<long>>")
-    own_blocks = F.expr("filter(blocks, (b, i) -> template is null or not arrays_overlap(frames[i], template))")
-    same_page = F.col("page_id").eqNullSafe(F.col("of_page")) & (F.col("host") == F.col("of_host"))
+    own = own.select("page_id", "host", "page", F.inline("frames"))
+    template = (own.groupBy("host", "content").agg(F.count_distinct("rest").alias("pages")).where(F.col("pages") >= min_pages)
+                .join(sizes, "host").where("pages >= least").select("host", "content"))
+    repeated = (own.join(template, ["host", "content"]).groupBy("page_id", "host", "page")
+                .agg(F.collect_set(F.struct("first", "last")).alias("template"))
+                .withColumnsRenamed({"page_id": "of_id", "host": "of_host", "page": "of_page"}))
+    parsed = map_batches(pages.select("page_id", "url", "html"), blocks_in, f"{key}, url {kinds['url']}, blocks array<string>")
+    own_blocks = F.expr("filter(blocks, (b, i) -> template is null or not exists(template, t -> t.first <= i and i < t.last))")
+    same_page = F.col("page_id").eqNullSafe(F.col("of_id")) & (F.col("host") == F.col("of_host")) & (F.col("page") == F.col("of_page"))
     return (parsed.join(repeated, same_page, "left").select("page_id", "url", F.array_join(own_blocks, "\n").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
