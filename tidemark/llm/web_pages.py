@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import map_batches, read_texts, written
 
-# An element is template if so many pages of its host that differ around it have it, and such a share of them.
-MIN_PAGES, MIN_SHARE = 5, 0.05
+MIN_PAGES = 5  # an element is template if so many pages of its host that differ around it have it
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -201,10 +200,9 @@ def main_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     key = f"page_id {kinds['page_id']}, host string, page long"
     own = written(map_batches(pages.select("page_id", "url", "html"), frames_in,
                               f"{key}, frames array<struct<{', '.join(f'{name}: long' for name in Frame._fields)}>>"), "frames")
-    sizes = own.groupBy("host").agg((F.count("*") * MIN_SHARE).alias("least"))
     own = own.select("page_id", "host", "page", F.inline("frames"))
-    template = (own.groupBy("host", "content").agg(F.count_distinct("rest").alias("pages")).where(F.col("pages") >= min_pages)
-                .join(sizes, "host").where("pages >= least").select("host", "content"))
+    template = (own.groupBy("host", "content").agg(F.count_distinct("rest").alias("pages"))
+                .where(F.col("pages") >= min_pages).select("host", "content"))
     repeated = (own.join(template, ["host", "content"]).groupBy("page_id", "host", "page")
                 .agg(F.collect_set(F.struct("first", "last")).alias("template"))
                 .withColumnsRenamed({"page_id": "of_id", "host": "of_host", "page": "of_page"}))
