@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card numbers and phone numbers that pass their f
 checks always count. Looser candidates, such as names after a title, need more evidence.
 Labelers look at a candidate's format, at word lists and at the words before it, and vote.
 Expectation-maximisation estimates how reliable each labeler is, and its probabilities
-train the classifier that decides. Texts are only handled by Spark's own functions; the
+train the classifier that decides. Each kind has its own estimates and classifier, so
+that a rare kind is found as well among very many plain numbers. Texts are only handled by Spark's own functions; the
 driver sees counts of vote and feature combinations.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ KINDS = [
 BASE = ("email", "ip", "card", "phone")
 ACCEPTED = 0.9  # probability from which a looser candidate counts
 CONTEXT = 40  # characters before a candidate that labelers read
+BELIEF = 4  # weight of what is assumed of labelers, as a multiple of the votes they cast
 
 # Gazetteers: frequent first names, top-level domains and calling codes.
 FIRST_NAMES = ("Anna|Ana|Carlos|Carmen|Claire|David|Elena|Emma|Hans|James|Jan|Jean|John|José|Juan|Julia|Karl|Laura|Lucas|"
@@ -70,7 +73,8 @@ def _votes() -> list[Column]:
         return F.when(yes, 1).when(no, 0).otherwise(-1)
 
     form = F.when(kind.isin(*BASE), F.col("valid").cast("int")).when(
-        kind == "id", vote(~value.rlike("^(000|666|9)|-00-|-0000"), F.lit(True))).otherwise(-1)
+        kind == "id", vote(~value.rlike("^(000|666|9)|-00-|-0000"), F.lit(True))).when(
+        kind == "name", 1).otherwise(-1)
     listed = (F.when(kind == "email", vote(value.rlike(rf"(?i)\.({DOMAINS})\z"), F.lit(True)))
               .when(kind == "ip", vote(~value.rlike(r"^(0|10|127|192\.168|255)\."), F.lit(True)))
               .when(kind == "card", vote(value.rlike("^(3[47]|4|5[1-5]|6011|65)"), F.lit(True)))
@@ -92,7 +96,9 @@ def label_chances(votes: Sequence[tuple[tuple[int, ...], int]], rounds: int = 30
     """Probability of a true label for each combination of votes, by expectation-maximisation.
 
     ``votes`` has combinations and their counts. Each labeler's rates of agreeing with a
-    true and with a false label are estimated together with the share of true ones.
+    true and with a false label are estimated together with the share of true ones. Labelers
+    are assumed to be right four times in five, which keeps a label that nearly all
+    candidates share from deciding what the votes mean.
     """
     width = len(votes[0][0]) if votes else 0
     right, wrong, prior = [0.8] * width, [0.2] * width, 0.5
@@ -105,29 +111,45 @@ def label_chances(votes: Sequence[tuple[tuple[int, ...], int]], rounds: int = 30
                     yes += math.log(right[i] if v else 1 - right[i])
                     no += math.log(wrong[i] if v else 1 - wrong[i])
             chances[vote] = 1 / (1 + math.exp(max(-500.0, min(500.0, no - yes))))
-        # One made-up vote each way keeps every rate off 0 and 1.
         total = sum(n for _, n in votes)
-        prior = (1 + sum(n * chances[v] for v, n in votes)) / (2 + total)
+        belief = 5 + BELIEF * total
+        prior = (belief / 2 + sum(n * chances[v] for v, n in votes)) / (belief + total)
         for i in range(width):
             cast = [(v[i], n * chances[v], n * (1 - chances[v])) for v, n in votes if v[i] >= 0]
-            right[i] = (4 + sum(t for v, t, _ in cast if v)) / (5 + sum(t for _, t, _ in cast))
-            wrong[i] = (1 + sum(f for v, _, f in cast if v)) / (5 + sum(f for _, _, f in cast))
+            belief = 5 + BELIEF * sum(t + f for _, t, f in cast)
+            right[i] = (0.8 * belief + sum(t for v, t, _ in cast if v)) / (belief + sum(t for _, t, _ in cast))
+            wrong[i] = (0.2 * belief + sum(f for v, _, f in cast if v)) / (belief + sum(f for _, _, f in cast))
     return chances
 
 
-def fit_classifier(examples: Sequence[tuple[tuple[int, ...], float, int]], steps: int = 400) -> list[float]:
-    """Logistic regression on (features, probability, count) examples; the last weight is the bias."""
-    width = len(examples[0][0]) if examples else len(_FEATURE_NAMES)
-    weights, total = [0.0] * (width + 1), sum(n for *_, n in examples) or 1
-    for _ in range(steps):
-        slope = [0.002 * w for w in weights]
-        for features, chance, count in examples:
-            odds = weights[-1] + sum(w for w, f in zip(weights, features) if f)
-            error = (1 / (1 + math.exp(-odds)) - chance) * count / total
-            for i, feature in enumerate((*features, 1)):
-                slope[i] += error * feature
-        weights = [w - 1.5 * s for w, s in zip(weights, slope)]
-    return weights
+def fit_classifier(examples: Sequence[tuple[tuple[int, ...], float, int]]) -> list[float]:
+    """Logistic regression on (features, probability, count) examples; the last weight is the bias.
+
+    Newton's method runs until the weights stand still, so that a single example counts
+    among any number of others.
+    """
+    if not examples:
+        return [0.0] * (len(_FEATURE_NAMES) + 1)
+    rows = np.array([(*features, 1) for features, *_ in examples], dtype=float)
+    chances, counts = (np.array(column, dtype=float) for column in list(zip(*examples))[1:])
+    ridge = max(0.01, 1e-9 * counts.sum())
+    weights = np.zeros(rows.shape[1])
+
+    def loss(weights: np.ndarray) -> float:
+        odds = rows @ weights
+        return float((counts * (np.logaddexp(0, odds) - chances * odds)).sum() + ridge / 2 * weights @ weights)
+
+    for _ in range(100):
+        found = 1 / (1 + np.exp(-rows @ weights))
+        slope = rows.T @ (counts * (found - chances)) + ridge * weights
+        bend = (rows.T * (counts * found * (1 - found))) @ rows + ridge * np.eye(len(weights))
+        step = np.linalg.solve(bend, slope)
+        while loss(weights - step) > loss(weights) and abs(step).max() > 1e-6:
+            step /= 2
+        weights = weights - step
+        if abs(step).max() <= 1e-6:
+            break
+    return weights.tolist()
 
 
 _FEATURE_NAMES = [*(k.name for k in KINDS), *"valid persons things opened spaced long first_name".split()]
@@ -144,15 +166,17 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     spans = written(found.select("*", F.array(*_votes()).alias("votes"), F.array(*(
         F.coalesce(f.cast("int"), F.lit(0)) for f in _features())).alias("features")).drop("value", "before"), "spans")
     # At most one row for each combination of a few votes and yes/no features.
-    counts = spans.where("kind is not null").groupBy("votes", "features").count().collect()
-    counts = sorted((tuple(r[0]), tuple(r[1]), r[2]) for r in counts)
-    by_votes: dict[tuple[int, ...], int] = {}
-    for votes, _, count in counts:
-        by_votes[votes] = by_votes.get(votes, 0) + count
-    chances = label_chances(list(by_votes.items()))
-    weights = fit_classifier([(features, chances[votes], count) for votes, features, count in counts])
-    odds = sum((F.get("features", F.lit(i)) * w for i, w in enumerate(weights[:-1])), F.lit(weights[-1]))
-    chance = 1 / (1 + F.exp(-odds))
+    counts = spans.where("kind is not null").groupBy("kind", "votes", "features").count().collect()
+    chance = F.lit(None).cast("double")
+    for kind in sorted({r[0] for r in counts}):
+        own = sorted((tuple(r[1]), tuple(r[2]), r[3]) for r in counts if r[0] == kind)
+        by_votes: dict[tuple[int, ...], int] = {}
+        for votes, _, count in own:
+            by_votes[votes] = by_votes.get(votes, 0) + count
+        chances = label_chances(list(by_votes.items()))
+        weights = fit_classifier([(features, chances[votes], count) for votes, features, count in own])
+        odds = sum((F.get("features", F.lit(i)) * w for i, w in enumerate(weights[:-1])), F.lit(weights[-1]))
+        chance = F.when(F.col("kind") == kind, 1 / (1 + F.exp(-odds))).otherwise(chance)
     personal = F.when(F.col("kind").isin(*BASE), F.col("valid")).otherwise(chance >= ACCEPTED)
     return spans.withColumn("chance", chance).withColumn("personal", F.col("kind").isNotNull() & personal)
 
