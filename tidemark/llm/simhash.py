@@ -107,12 +107,18 @@ def _labelled(prints: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``documents`` with one row of each near-duplicate group: that of the smallest ``doc_id``."""
-    prints = written(with_fingerprints(documents.select("doc_id", "text"), "f", shingle_words).drop("text"), "prints")
-    first = _labelled(prints).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = first.select(F.col("doc_id").alias("chosen")).distinct()
-    kept = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """``documents`` with one row of each near-duplicate group: that of the smallest ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text, so groups that share an id, or have none,
+    keep a row each.
+    """
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    prints = written(with_fingerprints(texts, "f", shingle_words).drop("text"), "prints")
+    first = _labelled(prints).groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "text_hash")).alias("first"))
+    chosen = first.select(F.col("first.doc_id").alias("chosen"), F.col("first.text_hash").alias("chosen_hash"))
+    same_row = F.col("doc_id").eqNullSafe(F.col("chosen")) & (F.col("text_hash") == F.col("chosen_hash"))
+    kept = documents.withColumn("text_hash", F.xxhash64("text")).join(chosen, same_row, "left_semi")
+    return kept.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
