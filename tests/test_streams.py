@@ -12,7 +12,7 @@ from tidemark.plans.tickets import gold_fact_revenue, silver_fact_tickets
 from tidemark.session import scratch_dir
 from tidemark.sources.stage import new_file_stream, read_stage_files, stage_file_listing, stage_batch_write
 from tidemark.sources.tables import read_snapshot, write_snapshot
-from tidemark.streaming.bronze import BronzeLoader
+from tidemark.streaming.bronze import BronzeLoader, import_records
 from tidemark.streaming.tables import RevenueStream, SilverStream
 
 T0 = dt.datetime(2026, 1, 1)
@@ -58,16 +58,16 @@ def stage_setup(spark):
     write_snapshot(spark.createDataFrame(audit_rows, AUDIT), audit_table)
     bronze = f"{root}/bronze"
     held = json.dumps(rec("K0"))
-    spark.createDataFrame([("b0", held, "old.json", T0, 0, "K0")],
-                          "batch_id string, ticket_data string, source_file string, loaded_at timestamp_ntz, "
-                          "record_pos int, record_key string").write.parquet(bronze)
+    import_records(spark.createDataFrame([("b0", held, "old.json", T0, 0, "K0")],
+                                         "batch_id string, ticket_data string, source_file string, loaded_at timestamp_ntz, "
+                                         "record_pos int, record_key string"), bronze)
     return root, stage, bronze, audit_table
 
 
 def test_first_wins_stream_and_replay(spark, stage_setup):
     root, stage, bronze, audit_table = stage_setup
     loader = BronzeLoader(spark, bronze, audit_table, clock=Clock())
-    loader.start(new_file_stream(spark, stage, max_files=1), f"{root}/cp").awaitTermination()
+    loader.drain(new_file_stream(spark, stage, max_files=1), f"{root}/cp")
     landed = spark.read.parquet(bronze).filter(F.col("loaded_at") > F.lit(T0).cast("timestamp_ntz"))
     got = sorted((r.batch_id, r.record_pos, r.record_key or "") for r in landed.collect())
     assert got == [("b1", 0, "K1"), ("b1", 1, "K1"), ("b1", 2, ""), ("b2", 1, "K2")]

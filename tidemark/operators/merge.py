@@ -68,15 +68,11 @@ def merge_insert_new(
     holding that key; every row of that unit with the key is kept. Rows with a
     NULL key always pass, since NULL never matches.
     """
-    keyed = source.filter(F.col(key).isNotNull())
+    unit = F.struct(*unit_order)
+    # Rows without a key are grouped by their own unit, so they pass and form no large group.
     # Struct ordering puts NULL fields first, so a NULL file is the earliest unit.
-    first_unit = F.min(F.struct(*unit_order)).over(Window.partitionBy(key))
-    winners = (
-        keyed.withColumn("_first", first_unit)
-        .filter(F.struct(*unit_order).eqNullSafe(F.col("_first")))
-        .drop("_first")
-    )
-    if target_keys is not None:
-        held = target_keys.select(key).filter(F.col(key).isNotNull())
-        winners = winners.join(held, key, "left_anti")
-    return winners.unionByName(source.filter(F.col(key).isNull()))
+    first_unit = F.min(unit).over(Window.partitionBy(key, F.when(F.col(key).isNull(), unit)))
+    winners = source.withColumn("_first", first_unit).filter(unit.eqNullSafe(F.col("_first"))).drop("_first")
+    if target_keys is None:
+        return winners
+    return winners.join(target_keys.select(key).filter(F.col(key).isNotNull()), key, "left_anti")

@@ -1,25 +1,26 @@
 """One scheduled pass of the ticket pipeline, from cursors to contracts.
 
-Order of steps (each a Spark job; the driver only holds ids and counts):
+Order of steps (each a Spark job; the driver only holds entities and counts):
 
-1. read the cursor of every entity due for extraction;
-2. extract: keep each fetch's delivered records and next cursor (failed
-   fetches deliver nothing and keep their cursor);
+1. read the stored cursor of every entity due for extraction;
+2. extract: read all entities from the vendor API at once, each since its own cursor (one
+   that fails delivers nothing and keeps its cursor; the others go on);
 3. register every non-empty batch UPLOADED with its expected count;
 4. stage the batches as JSON envelope files;
-5. gate the stage: batches with unreadable files or untypeable records are
-   copied to quarantine and marked FAILED, and are not loaded;
-6. load Bronze from the newly arrived files (first file wins);
+5. load Bronze from the newly arrived files (first file wins). Batches with unreadable files
+   or untypeable records are held: they go to quarantine, are marked FAILED and load nothing,
+   also in later passes, until they are released;
+6. load the batches that were released;
 7. wait: classify the extracted batches ready, failed or waiting;
 8. advance cursors of entities whose batch reached Bronze, never backwards;
-9. update Silver incrementally and rebuild both Gold tables;
+9. update Silver, rebuild the days of revenue that changed, and the event dimension;
 10. evaluate the contract rules: consumers see the new Gold tables only if all
     pass; any failed rule marks the run failed.
 
-An empty extract stages nothing and keeps the cursor, but the models still
-run, so a pass that crashed after moving a cursor is repaired by the next.
-Re-running a pass is safe: registration skips known batches, batches already
-in Bronze are not staged again, and the loader skips file positions it holds.
+An entity whose batch failed is extracted again from the same cursor by the next pass. An
+empty extract stages nothing and keeps the cursor, but the models still run, so a pass that
+crashed after moving a cursor is repaired by the next. Running a pass again is safe: batches
+are known by entity and run time, and loaded files and positions are skipped.
 """
 
 from __future__ import annotations
@@ -30,18 +31,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.state import advance_watermarks, batch_readiness, read_watermarks, register_batches, update_batch_status
-from tidemark.plans.extract import RECORDS_PER_FILE, batch_ids, delivered_records, fetch_outcomes
-from tidemark.plans.staged import landing_quality_gate, quarantine_batches
-from tidemark.plans.publish import publish_if_passed
-from tidemark.plans.tickets import gold_dim_events, gold_fact_revenue, silver_fact_tickets
-from tidemark.sources import hadoop_fs
-from tidemark.sources.stage import new_file_stream, read_stage_files, stage_batch_write
-from tidemark.sources.tables import read_snapshot, write_snapshot
 from tidemark.functions.literals import ntz
+from tidemark.functions.timeparse import iso_instant_utc
+from tidemark.operators.state import advance_watermarks, batch_readiness, read_watermarks, register_batches
+from tidemark.plans.extract import RECORDS_PER_FILE
+from tidemark.plans.landed import pseudonymize_payload
+from tidemark.plans.publish import publish_if_passed, stored
+from tidemark.plans.release import load_released
+from tidemark.plans.tickets import gold_dim_events, update_revenue, update_silver
+from tidemark.sources.stage import new_file_stream, stage_batch_write
+from tidemark.sources.tables import materialize_table, read_snapshot, snapshot, update_table
+from tidemark.sources.vendor_api import Vendor, scan_entities
 from tidemark.streaming.bronze import BronzeLoader
+from tidemark.streaming.gate import Gate
 
 STEP_SCHEMA = "step int, name string, rows bigint, detail string"
+OUTCOME_SCHEMA = "entity_name string, since_used string, next_cursor string, error string"
 
 
 @dataclass
@@ -70,105 +75,101 @@ class Warehouse:
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine/files"
+        return f"{self.root}/quarantine"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoints/bronze"
 
 
-def unseen_files(spark: SparkSession, files: DataFrame, tables: list[str]) -> DataFrame:
-    """Staged files whose path none of ``tables`` (those that exist) has."""
-    for table in tables:
-        if hadoop_fs.exists(spark, f"{table}/_SUCCESS"):
-            files = files.join(spark.read.parquet(table).select("file_path"), "file_path", "left_anti")
-    return files
+class Pass:
+    """One pass over a warehouse, which must already have the cursor and the audit table.
 
-
-def incremental_cycle(spark: SparkSession, warehouse: Warehouse, responses: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """Run one pass; returns one row per step with a row count and a note.
-
-    The warehouse must already hold the cursor table, the audit table and
-    Bronze (possibly empty); the stage may already hold files awaiting load.
+    The stage may already hold files that await loading. ``run`` does all steps; each can also
+    be called by itself, in this order.
     """
-    steps: list[tuple[int, str, int, str]] = []
-    marks = read_snapshot(spark, warehouse.orch("watermarks"))
-    audit = read_snapshot(spark, warehouse.orch("batch_audit"))
-
-    cursors = read_watermarks(responses.select("entity_name"), marks)
-    backfill = cursors.filter("is_backfill").count()
-    steps.append((1, "read_cursors", cursors.count(), f"{backfill} entities need a backfill"))
-
-    outcomes = fetch_outcomes(responses).persist()
-    records = delivered_records(responses, outcomes)
-    ok = outcomes.filter(F.col("outcome") == "ok").count()
-    steps.append((2, "extract", records.count(), f"{ok} of {outcomes.count()} fetches succeeded"))
-
-    per_fetch = records.groupBy("fetch_id", "entity_name", "next_cursor").agg(
-        F.count("*").alias("record_count_expected")
-    )
-    batches = batch_ids(per_fetch, run_time).persist()
-    audit_path = write_snapshot(register_batches(audit, batches, run_time), warehouse.orch("batch_audit"))
-    steps.append((3, "register", batches.count(), "batches registered UPLOADED"))
-
-    # A batch that already reached Bronze is not staged again: rewritten files
-    # get new names, and its keyless records would land a second time.
-    loaded = audit.filter(F.col("status") == "BRONZE_COMPLETE").select("batch_id")
-    staged = (
-        batch_ids(records, run_time)
-        .join(loaded, "batch_id", "left_anti")
-        .select("batch_id", "page", "record_index", F.to_json("record").alias("record"))
-    )
-    report = stage_batch_write(staged, warehouse.stage, RECORDS_PER_FILE)
-    steps.append((4, "stage", report.agg(F.sum("files")).first()[0] or 0, "envelope files written"))
-
-    # Files of earlier passes were judged then.
-    stage_files = unseen_files(spark, read_stage_files(spark, warehouse.stage),
-                               [f"{warehouse.bronze}_files", warehouse.quarantine])
-    verdicts = landing_quality_gate(stage_files)
-    held = quarantine_batches(stage_files, verdicts, warehouse.quarantine).persist()
-    failed_reports = held.select(
-        "batch_id", F.lit("FAILED").alias("status"), F.lit(None).cast("bigint").alias("record_count"),
-        "error_message", ntz(run_time).alias("reported_at"), F.lit(0).cast("bigint").alias("update_id"),
-    )
-    write_snapshot(update_batch_status(spark.read.parquet(audit_path), failed_reports), warehouse.orch("batch_audit"))
-    steps.append((5, "gate", held.count(), "batches quarantined"))
-
-    loader = BronzeLoader(spark, warehouse.bronze, warehouse.orch("batch_audit"), clock=lambda: run_time,
-                          held_back=held)
-    bronze_before = spark.read.parquet(warehouse.bronze).count()
-    loader.start(new_file_stream(spark, warehouse.stage), warehouse.checkpoint).awaitTermination()
-    bronze = spark.read.parquet(warehouse.bronze)
-    steps.append((6, "load_bronze", bronze.count() - bronze_before, "rows appended"))
-
-    audit = read_snapshot(spark, warehouse.orch("batch_audit"))
-    readiness = batch_readiness(batches, audit)
-    ready = readiness.filter(F.col("state") == "ready").count()
-    steps.append((7, "wait", ready, "extracted batches ready"))
-
-    proposals = batches.select(
-        F.col("fetch_id").alias("proposal_id"),
-        "entity_name",
-        F.col("next_cursor").alias("proposed_watermark"),
-        "batch_id",
-        ntz(run_time).alias("proposed_at"),
-    )
-    moved = advance_watermarks(marks, proposals, audit, run_time)
-    write_snapshot(moved, warehouse.orch("watermarks"))
-    steps.append((8, "advance_cursors", moved.filter("advanced").count(), "cursors advanced"))
-
-    silver_path = write_snapshot(silver_fact_tickets(bronze, read_snapshot(spark, warehouse.silver)), warehouse.silver)
-    silver = spark.read.parquet(silver_path)
-    built = {"dim_events": write_snapshot(gold_dim_events(silver, run_time), warehouse.gold("dim_events")),
-             "fact_revenue": write_snapshot(gold_fact_revenue(silver), warehouse.gold("fact_revenue"))}
-    events, revenue = (spark.read.parquet(path).count() for path in built.values())
-    steps.append((9, "models", silver.count(), f"{events} events, {revenue} revenue rows"))
-
-    passed = publish_if_passed(spark, warehouse.root, silver, built)
-    failed = read_snapshot(spark, warehouse.gold("contract_report")).filter(~F.col("passed")).count()
-    steps.append((10, "contracts", failed, "run passed" if passed else "run failed"))
-
-    outcomes.unpersist()
-    batches.unpersist()
-    held.unpersist()
-    return spark.createDataFrame(steps, STEP_SCHEMA)
+
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, vendor: Vendor, run_time: dt.datetime):
+        self.spark, self.warehouse, self.vendor, self.run_time = spark, warehouse, vendor, run_time
+        self.loader = BronzeLoader(spark, warehouse.bronze, warehouse.orch("batch_audit"), clock=lambda: run_time,
+                                   gate=Gate(spark, warehouse.quarantine))
+        self.steps: list[tuple[int, str, int, str]] = []
+
+    def note(self, name: str, rows: int, detail: str) -> None:
+        self.steps.append((len(self.steps) + 1, name, rows, detail))
+
+    def extract(self, entities: DataFrame) -> None:
+        """Read what is new since each entity's cursor, and store it as one batch for each entity.
+        E-mail addresses are hashed before anything is written."""
+        cursors = read_watermarks(entities, read_snapshot(self.spark, self.warehouse.orch("watermarks")))
+        readable = F.col("is_backfill") | iso_instant_utc(F.col("last_watermark")).isNotNull()
+        due = cursors.select("entity_name", "last_watermark", "is_backfill", readable.alias("readable")).collect()
+        self.note("read_cursors", len(due), f"{sum(row.is_backfill for row in due)} entities need a backfill")
+
+        records, outcomes = scan_entities(self.spark, self.vendor, [(row.entity_name, row.last_watermark) for row in due if row.readable])
+        outcomes += [(row.entity_name, None, None, f"unreadable cursor: {row.last_watermark}") for row in due if not row.readable]
+        batch_id = F.concat(F.lit(f"b{self.run_time:%Y%m%d%H%M%S}-"), F.substring(F.sha2("entity_name", 256), 1, 12))
+        records = materialize_table(pseudonymize_payload(records, "record").withColumn("batch_id", batch_id),
+                                    self.warehouse.root, "extracted", "records")
+        pages = records.groupBy("entity_name").agg(F.min("error").alias("_error"), F.count("record").alias("records"))
+        outcomes = self.spark.createDataFrame(outcomes, OUTCOME_SCHEMA).join(pages, "entity_name", "left")
+        self.outcomes = materialize_table(outcomes.select(
+            "entity_name", batch_id.alias("batch_id"), "since_used", "next_cursor", F.coalesce("error", "_error").alias("error"),
+            F.coalesce("records", F.lit(0)).alias("records")), self.warehouse.root, "orch", "extract_outcomes")
+        self.batches = self.outcomes.filter(F.col("error").isNull() & (F.col("records") > 0))
+        self.records = records.join(self.batches.select("entity_name"), "entity_name", "left_semi")
+        failed = self.outcomes.filter(F.col("error").isNotNull()).count()
+        self.note("extract", self.records.count(), f"{failed} of {len(due)} entities failed")
+
+    def stage(self) -> None:
+        """Register the batches, then write their files, so that a fast load finds them registered."""
+        new = self.batches.withColumn("record_count_expected", F.col("records"))
+        update_table(self.spark, self.warehouse.orch("batch_audit"), lambda audit: register_batches(audit, new, self.run_time))
+        self.note("register", self.batches.count(), "batches registered UPLOADED")
+        report = stage_batch_write(self.records, self.warehouse.stage, RECORDS_PER_FILE)
+        self.note("stage", report.agg(F.sum("files")).first()[0] or 0, "envelope files written")
+
+    def load(self, released: DataFrame | None = None) -> None:
+        """Load the new files of the stage, all in one group so that batches are judged as a whole,
+        and then the held batches that were ``released``."""
+        before = self.loader.size()
+        self.loader.drain(new_file_stream(self.spark, self.warehouse.stage, max_files=None), self.warehouse.checkpoint)
+        self.note("load_bronze", self.loader.size() - before, f"{self.loader.gate.held().count()} batches are held")
+        self.note("release", 0 if released is None else load_released(self.loader, released), "rows of released batches")
+
+    def advance(self) -> None:
+        """Move the cursors of entities whose batch is complete."""
+        audit = read_snapshot(self.spark, self.warehouse.orch("batch_audit"))
+        self.readiness = materialize_table(batch_readiness(self.batches, audit), self.warehouse.root, "orch", "readiness")
+        self.note("wait", self.readiness.filter(F.col("state") == "ready").count(), "extracted batches ready")
+        proposals = self.batches.select(
+            F.lit(0).alias("proposal_id"), "entity_name", F.col("next_cursor").alias("proposed_watermark"), "batch_id",
+            ntz(self.run_time).alias("proposed_at"))
+        moved = update_table(self.spark, self.warehouse.orch("watermarks"),
+                             lambda marks: advance_watermarks(marks.drop("advanced"), proposals, audit, self.run_time))
+        self.note("advance_cursors", moved.filter("advanced").count(), "cursors advanced")
+
+    def build(self) -> None:
+        """Bring Silver and Gold up to date and publish them if they pass the contract."""
+        warehouse = self.warehouse
+        before, revenue_before = (snapshot(self.spark, table) for table in (warehouse.silver, warehouse.gold("fact_revenue")))
+        after = update_silver(self.loader.bronze(), warehouse.silver)
+        # A revenue table names the Silver it belongs to, in case a pass ended between the two.
+        matching = before if before and revenue_before and revenue_before.tag == str(before.version) else None
+        silver = after.read(self.spark)
+        built = {"dim_events": stored(gold_dim_events(silver, self.run_time), warehouse.gold("dim_events")),
+                 "fact_revenue": update_revenue(self.spark, matching, after, warehouse.gold("fact_revenue"))}
+        events, revenue = (state.read(self.spark).count() for state in built.values())
+        self.note("models", silver.count(), f"{events} events, {revenue} revenue rows")
+        passed = publish_if_passed(self.spark, warehouse.root, silver, built)
+        failed = read_snapshot(self.spark, warehouse.gold("contract_report")).filter(~F.col("passed")).count()
+        self.note("contracts", failed, "run passed" if passed else "run failed")
+
+    def run(self, entities: DataFrame, released: DataFrame | None = None) -> DataFrame:
+        """Do all steps for ``entities`` (``entity_name``): one row for each with a row count and a note."""
+        self.extract(entities)
+        self.stage()
+        self.load(released)
+        self.advance()
+        self.build()
+        return self.spark.createDataFrame(self.steps, STEP_SCHEMA)

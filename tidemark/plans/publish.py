@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,41 +14,48 @@ from tidemark.functions.literals import ntz
 from tidemark.operators.quality import contract_passed, mark_run
 from tidemark.plans.tickets import gold_dim_events, gold_fact_revenue, model_contract_report, silver_fact_tickets
 from tidemark.session import scratch_dir
-from tidemark.sources.tables import materialize_table, read_snapshot, read_table, write_snapshot
+from tidemark.sources.tables import Snapshot, materialize_table, read_snapshot, read_table, snapshot, write_snapshot
 
 FIRST_BUILD_LOADS = dt.datetime(2025, 10, 1)
 ROWS_PER_FILE = 1_000_000
 
 
-def build_gold(bronze: DataFrame, root: str) -> tuple[DataFrame, dict[str, str]]:
-    """Build Silver and both Gold tables as new snapshots: (Silver, paths of the Gold ones).
+def stored(df: DataFrame, table: str) -> Snapshot:
+    """``df`` as the next snapshot of a table that nobody else writes."""
+    write_snapshot(df, table)
+    return snapshot(df.sparkSession, table)
+
+
+def build_gold(bronze: DataFrame, root: str) -> tuple[DataFrame, dict[str, Snapshot]]:
+    """Build Silver and both Gold tables as new snapshots: (Silver, the Gold ones).
     Consumers do not see them until they are published."""
     silver = materialize_table(silver_fact_tickets(bronze), root, "silver", "fact_tickets")
-    return silver, {"dim_events": write_snapshot(gold_dim_events(silver), f"{root}/gold/dim_events"),
-                    "fact_revenue": write_snapshot(gold_fact_revenue(silver), f"{root}/gold/fact_revenue")}
+    return silver, {"dim_events": stored(gold_dim_events(silver), f"{root}/gold/dim_events"),
+                    "fact_revenue": stored(gold_fact_revenue(silver), f"{root}/gold/fact_revenue")}
 
 
-def publish(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+def publish(spark: SparkSession, root: str, built: dict[str, Snapshot]) -> None:
     """Point consumers to new snapshots. The one row that names them all is one small
     snapshot itself, so that all tables switch together."""
-    write_snapshot(spark.createDataFrame([tuple(paths.values())], list(paths)).coalesce(1), f"{root}/gold/published")
+    row = tuple(json.dumps(asdict(state)) for state in built.values())
+    write_snapshot(spark.createDataFrame([row], list(built)).coalesce(1), f"{root}/gold/published")
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A Gold table as consumers see it."""
-    return spark.read.parquet(read_snapshot(spark, f"{root}/gold/published").first()[name])
+    return Snapshot(**json.loads(read_snapshot(spark, f"{root}/gold/published").first()[name])).read(spark)
 
 
-def publish_if_passed(spark: SparkSession, root: str, silver: DataFrame, paths: dict[str, str]) -> bool:
+def publish_if_passed(spark: SparkSession, root: str, silver: DataFrame, built: dict[str, Snapshot]) -> bool:
     """Check a build against the data contract, store report and verdict, and publish it only
     if every rule passed."""
-    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    tables = {name: state.read(spark) for name, state in built.items()}
     report = materialize_table(model_contract_report(spark, silver, tables["dim_events"], tables["fact_revenue"]),
                                root, "gold", "contract_report")
     mark_run(report, f"{root}/gold/run_status")
     passed = contract_passed(report)
     if passed:
-        publish(spark, root, paths)
+        publish(spark, root, built)
     return passed
 
 

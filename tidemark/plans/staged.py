@@ -22,7 +22,6 @@ from tidemark.operators.records import (
 from tidemark.operators.state import FAILED, READY
 from tidemark.plans.landed import pseudonymize_payload
 from tidemark.session import scratch_dir
-from tidemark.sources import hadoop_fs
 from tidemark.sources.tables import materialize_table, read_table, write_snapshot
 
 LINEAGE_LOAD_TIME = dt.datetime(2025, 11, 1)
@@ -175,25 +174,15 @@ def landing_quality_gate(files: DataFrame) -> DataFrame:
     return batches.withColumn("verdict", verdict)
 
 
-def quarantine_batches(files: DataFrame, verdicts: DataFrame, table: str) -> DataFrame:
-    """Copy the files of quarantined batches, with the reason, to a quarantine table.
-
-    A file that the table already has is not copied again, and raw e-mail addresses are
-    hashed. Returns (batch_id, error_message) of each batch quarantined by ``verdicts``.
-    """
-    spark = files.sparkSession
-    bad = verdicts.filter(F.col("verdict") == "quarantine").select(
+def quarantined_batches(verdicts: DataFrame) -> DataFrame:
+    """``batch_id`` and ``error_message`` of each batch that did not pass."""
+    return verdicts.filter(F.col("verdict") == "quarantine").select(
         "batch_id",
         F.concat(
             F.lit("quarantined: "), F.col("bad_files").cast("string"), F.lit(" bad files, "),
             F.col("cast_failures").cast("string"), F.lit(" cast failures"),
         ).alias("error_message"),
     )
-    held = pseudonymize_payload(files, "content").withColumn("batch_id", batch_id_from_path(F.col("file_path"))).join(bad, "batch_id")
-    if hadoop_fs.exists(spark, f"{table}/_SUCCESS"):
-        held = held.join(spark.read.parquet(table).select("file_path"), "file_path", "left_anti").select(*held.columns)
-    held.write.mode("append").parquet(table)
-    return bad
 
 
 def apply_quality_gate(files: DataFrame, root: str) -> DataFrame:
@@ -204,7 +193,9 @@ def apply_quality_gate(files: DataFrame, root: str) -> DataFrame:
     ``loaded/tickets``. Returns the verdicts.
     """
     verdicts = materialize_table(landing_quality_gate(files), root, "orch", "verdicts")
-    held = quarantine_batches(files, verdicts, f"{root}/quarantine/files")
+    held = quarantined_batches(verdicts)
+    write_snapshot(pseudonymize_payload(files, "content").withColumn("batch_id", batch_id_from_path(F.col("file_path"))).join(
+        held, "batch_id"), f"{root}/quarantine/files")
     status = verdicts.select("batch_id").join(held, "batch_id", "left").withColumn(
         "status", F.when(F.col("error_message").isNotNull(), FAILED).otherwise(READY))
     write_snapshot(status, f"{root}/orch/batch_status")

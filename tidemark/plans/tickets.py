@@ -29,7 +29,8 @@ from tidemark.operators.quality import (
 )
 from tidemark.operators.records import TYPED_TICKET_COLUMNS, type_ticket_text
 from tidemark.session import scratch_dir
-from tidemark.sources.tables import materialize_table, read_snapshot, read_table, write_snapshot
+from tidemark.sources.tables import (TableMoved, Snapshot, materialize_table, read_snapshot, read_table, replace_parts,
+                                     snapshot, upsert_parts, write_snapshot)
 
 SILVER_COLUMNS = TYPED_TICKET_COLUMNS + ["batch_id", "loaded_at"]
 
@@ -94,6 +95,42 @@ def silver_fact_tickets(bronze: DataFrame, existing: DataFrame | None = None) ->
     return merge_upsert(existing, latest, ["ticket_id"])
 
 
+def update_silver(bronze: DataFrame, table: str, tag: str | None = None) -> Snapshot:
+    """Upsert the Bronze rows loaded after Silver's newest row into the table ``table``.
+
+    Only the parts that have such tickets are rewritten; the new snapshot shares the others
+    with the one before. If another writer commits in the meantime, it starts again.
+    """
+    while True:
+        base = snapshot(bronze.sparkSession, table)
+        fresh = high_water_filter(bronze, base.read(bronze.sparkSession) if base else None, "loaded_at")
+        try:
+            return upsert_parts(silver_fact_tickets(fresh), "ticket_id", table, base, tag)
+        except TableMoved:
+            continue
+
+
+def update_revenue(spark: SparkSession, before: Snapshot | None, after: Snapshot, table: str) -> Snapshot:
+    """Rebuild daily revenue for the days on which Silver changed between two snapshots.
+
+    ``table`` holds the revenue that belongs to ``before``, in parts by day. Days without a
+    changed ticket stay as they are, and a day that has no revenue any more is gone. Without
+    ``before``, all days are built. The tag of the result is the version of ``after``.
+    """
+    if before is None:
+        revenue = gold_fact_revenue(after.read(spark)).withColumn("_day", F.col("revenue_date"))
+        return replace_parts(revenue, "_day", table, None, snapshot(spark, table), str(after.version))
+    changed = [part for part, folder in after.parts.items() if before.parts.get(part) != folder]
+    old, new = before.read(spark, changed), after.read(spark, changed)
+    new = new.exceptAll(old).unionByName(old.exceptAll(new))
+    day = F.to_date("purchase_timestamp")
+    days = [row[0] for row in new.select(day).distinct().collect()]  # a table has few days, whatever its size
+    affected = day.isin([value for value in days if value is not None])
+    affected = F.coalesce(affected, F.lit(False)) | (day.isNull() if None in days else F.lit(False))
+    revenue = gold_fact_revenue(after.read(spark).filter(affected)).withColumn("_day", F.col("revenue_date"))
+    return replace_parts(revenue, "_day", table, days, snapshot(spark, table), str(after.version))
+
+
 def gold_dim_events(silver: DataFrame, now: dt.datetime = DIM_BUILD_TIME) -> DataFrame:
     """Event dimension: distinct (event_id, event_name, venue) with a surrogate
     key in that order and the build time. Keys are renumbered on each build."""

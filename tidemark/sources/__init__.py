@@ -1,10 +1,11 @@
 """Reading and writing tables, layer snapshots and the file stage."""
 
 from tidemark.sources.tables import (
-    latest_snapshot_path,
     materialize_table,
     read_snapshot,
     read_table,
+    snapshot,
+    update_table,
     write_snapshot,
 )
 from tidemark.sources.stage import (
@@ -18,12 +19,13 @@ from tidemark.sources.stage import (
 __all__ = [
     "json_envelope_scan",
     "new_file_stream",
-    "latest_snapshot_path",
     "materialize_table",
     "read_snapshot",
     "read_stage_files",
     "read_table",
+    "snapshot",
     "stage_file_listing",
+    "update_table",
     "write_snapshot",
     "stage_batch_write",
 ]

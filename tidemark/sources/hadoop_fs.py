@@ -3,6 +3,7 @@ Hadoop-compatible store (local disk, HDFS, object stores)."""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +33,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (empty when it does not exist)."""
+    fs, jpath = _path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath) if status.isFile()]
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file its final name, unless another file has it: whether it got it."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, jpath = _path(spark, source)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    never_replace = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(jpath, jvm.org.apache.hadoop.fs.Path(target), never_replace)
+    except Py4JJavaError:
+        if exists(spark, target):
+            return False
+        raise
+    return True
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (overwriting it)."""
     fs, jpath = _path(spark, path)

@@ -63,24 +63,24 @@ def json_envelope_scan(spark: SparkSession, stage: str) -> DataFrame:
     return scan_envelopes(read_stage_files(spark, stage))
 
 
-def new_file_stream(spark: SparkSession, stage: str, max_files: int = 100) -> DataFrame:
+def new_file_stream(spark: SparkSession, stage: str, max_files: int | None = 100) -> DataFrame:
     """Newly added stage files as a stream of (file_path, content, modified_at).
 
     The file source remembers seen paths in its checkpoint, so each path is
     emitted once: rewrites of a seen path and removals are ignored. New files
-    are taken oldest first, at most ``max_files`` per micro-batch. No file is
-    skipped for its age.
+    are taken oldest first, at most ``max_files`` per micro-batch, or all there are if it is
+    None. No file is skipped for its age.
     """
     stage_uri = hadoop_fs.qualified(spark, stage)
-    raw = (
+    reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(max_files))
         .option("maxFileAge", ANY_AGE)
-        .load(stage)
     )
-    return _with_file_columns(raw, stage_uri)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return _with_file_columns(reader.load(stage), stage_uri)
 
 
 def stage_batch_write(records: DataFrame, stage: str, records_per_file: int = 1000) -> DataFrame:
