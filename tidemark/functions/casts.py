@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # ISO-8601 local date-time, optional fraction, optional Z or numeric offset.
 # Group 1 is the wall-clock part that is kept.
-ISO_WALLCLOCK = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
+ISO_WALLCLOCK = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
 
 # Optional minus, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
+PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 
 PRICE_TYPE = "decimal(10,2)"
 
