@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import map_batches, read_texts, written
 
 MIN_PAGES = 5  # an element is template if so many pages of its host that differ around it have it
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
+# A tag that is never closed reaches to the end of the page, so no part of a page is read twice.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*+>|\Z)"
+                   r"|<(/?)([a-z][a-z0-9-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)"
+                   r"|<[!?][^>]*+(?:>|\Z)", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small"
@@ -35,7 +38,8 @@ OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer"
     " commentlist header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
     " respond share sharing sidebar social sponsored subscribe toolbar widget".split())
-HOLDS = frozenset("has with no without".split())
+HOLDS = frozenset("has with no without".split())  # what follows is in the element, or not
+STATES = frozenset("open closed enabled disabled active visible hidden".split())
 ARTICLE = frozenset(("article", "main"))
 PARAGRAPHS = frozenset(("p", "blockquote"))
 FRAMES = frozenset("div section ul ol table dl figure details center".split()) | PARAGRAPHS | ARTICLE
@@ -68,8 +72,9 @@ def is_outside(name: str, attributes: str, within_article: bool) -> bool:
         return False
     for value in " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower().split():
         words = re.split(r"[^a-z]+", value)
-        # "has-sidebar" describes what an element holds, not what it is.
-        if words[0] not in HOLDS and not OUTSIDE_WORDS.isdisjoint(words) and not (within_article and "header" in words):
+        # "page-with-sidebar" and "comments-open" tell about an element, not what it is.
+        words = words[: next((i for i, word in enumerate(words) if word in HOLDS), len(words))]
+        if words and words[-1] not in STATES and not OUTSIDE_WORDS.isdisjoint(words) and not (within_article and "header" in words):
             return True
     return False
 
@@ -87,6 +92,8 @@ def parse_page(page: str | None) -> tuple[list[str], list[Frame]]:
     within = [0]
     text: list[str] = []
     hidden = 0
+    opened: Counter[str] = Counter()  # names on the stack
+    form_end = 0
 
     def flush() -> None:
         block = " ".join(html.unescape("".join(text)).split())
@@ -98,6 +105,7 @@ def parse_page(page: str | None) -> tuple[list[str], list[Frame]]:
         nonlocal hidden
         for _ in range(count):
             element = stack.pop()
+            opened[element.name] -= 1
             hidden -= element.outside
             if element.name in ARTICLE:
                 articles[within.pop()] = element.first, len(blocks)
@@ -117,13 +125,18 @@ def parse_page(page: str | None) -> tuple[list[str], list[Frame]]:
         if name not in INLINE:
             flush()
         if token[2]:
-            depth = next((i for i, e in enumerate(reversed(stack)) if e.name == name), None)
-            if depth is not None:
-                close(depth + 1, token.end())
+            if opened[name]:
+                close(1 + next(i for i, e in enumerate(reversed(stack)) if e.name == name), token.end())
         elif name not in VOID and name not in INLINE:
             if stack and stack[-1].name == name and name in ("p", "li", "tr", "td", "th", "option", "dt", "dd"):
                 close(1, token.start())
-            stack.append(Element(name, is_outside(name, token[4], len(within) > 1), token.start(), len(blocks), within[-1], len(articles)))
+            outside = is_outside(name, token[4], len(within) > 1)
+            if name == "form":
+                if form_end < token.end():
+                    form_end = page.find("</form", token.end()) % (len(page) + 1)  # the end of the page if there is none
+                outside &= 2 * (form_end - token.end()) < len(page)  # some servers put whole pages in a form
+            stack.append(Element(name, outside, token.start(), len(blocks), within[-1], len(articles)))
+            opened[name] += 1
             hidden += stack[-1].outside
             if name in ARTICLE:
                 within.append(len(articles))
