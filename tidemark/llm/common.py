@@ -40,6 +40,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer if ``df`` has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def fold(key: str, folds: int) -> Column:
     """Stable fold number of a row: crc32 of its key's text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string")) % folds

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import hashed_words, read_texts, text_of_each
+from tidemark.llm.common import free_name, hashed_words, read_texts, text_of_each
 
 SEED_WORDS = 3
 COMMON = 4.0  # a seed is rare if it is in at most so many times the documents of its item's median seed
 MIN_SCORE = 0.4  # share of the best possible alignment score from which an item counts as contained
+MIN_WORDS = 7  # a score of fewer words is no match, unless it is the whole item: short phrases recur by chance
 BLOCK_ITEMS = 20_000  # benchmark items held against the documents at once
 ALIGNED_AT_ONCE = 2_000_000  # cells of an alignment batch's widest row
 
@@ -146,7 +147,7 @@ def match_batch(batch: pa.RecordBatch, items: Items, table: SeedTable, min_score
 
     score, end = align(np.arange(len(text)), low, high, 1)
     share = score / np.maximum(length, 1)
-    good = np.flatnonzero(share >= min_score)
+    good = np.flatnonzero((share >= min_score) & (score >= np.minimum(length, MIN_WORDS)))
     good = good[np.lexsort((low[good], -share[good], item[good], text[good]))]
     pair = np.stack([text[good], item[good]])
     good = good[np.append(True, (pair[:, 1:] != pair[:, :-1]).any(axis=0))[: len(good)]]  # the best of each pair
@@ -164,7 +165,7 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, min_score: float
 
     Returns ``doc_id``, ``item_id``, ``score`` (1 for a whole copy, ``min_score`` at least),
     and ``first_word`` and ``end_word`` of the best match, counted in runs of letters and
-    digits. Null texts, and items of fewer than three words, match nothing. Repeated
+    digits. Items of up to seven words must be there as a whole. Null texts, and items of fewer than three words, match nothing. Repeated
     documents and items each give their own rows; empty tables give an empty result.
     """
     items = benchmark.select("item_id", "text")
@@ -214,8 +215,9 @@ def _matches(documents: DataFrame, block: DataFrame, min_score: float) -> DataFr
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that contain a benchmark item."""
-    tainted = contained_items(documents, benchmark).select(F.col("doc_id").alias("tainted"))
-    return documents.join(tainted, F.col("doc_id").eqNullSafe(F.col("tainted")), "left_anti")
+    other = free_name(documents, "tainted")
+    tainted = contained_items(documents, benchmark).select(F.col("doc_id").alias(other))
+    return documents.join(tainted, F.col("doc_id").eqNullSafe(F.col(other)), "left_anti")
 
 
 def contained_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_texts, written
+from tidemark.llm.common import free_name, read_texts, written
 
 WEIGHTS = (3, 1, 2)  # of the sources in order, repeating
 TOTAL = 1.5  # words of the mix for each word of the documents
@@ -141,9 +141,10 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 def repeated_by_mix(documents: DataFrame) -> DataFrame:
     """``documents`` as the mix takes them: each row as often as its share of words, rounded."""
     taken = mixed_documents(documents).groupBy("doc_id").agg(F.sum("taken").alias("words"), F.sum("size").alias("size"))
-    copies = taken.select(F.col("doc_id").alias("mixed"), F.round(F.col("words") / F.col("size")).cast("int").alias("copies"))
-    return (documents.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("mixed")))
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*documents.columns))
+    other, copies = free_name(documents, "mixed"), free_name(documents, "copies")
+    counts = taken.select(F.col("doc_id").alias(other), F.round(F.col("words") / F.col("size")).cast("int").alias(copies))
+    return (documents.join(counts.where(F.col(copies) > 0), F.col("doc_id").eqNullSafe(F.col(other)))
+            .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*documents.columns))
 
 
 def mixed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

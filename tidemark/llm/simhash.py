@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.llm.common import map_batches, read_texts, written
+from tidemark.llm.common import free_name, map_batches, read_texts, written
 from tidemark.llm.components import component_roots
 
 SHINGLE_WORDS = 3
@@ -115,10 +115,11 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     prints = written(with_fingerprints(texts, "f", shingle_words).drop("text"), "prints")
     first = _labelled(prints).groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "text_hash")).alias("first"))
-    chosen = first.select(F.col("first.doc_id").alias("chosen"), F.col("first.text_hash").alias("chosen_hash"))
-    same_row = F.col("doc_id").eqNullSafe(F.col("chosen")) & (F.col("text_hash") == F.col("chosen_hash"))
-    kept = documents.withColumn("text_hash", F.xxhash64("text")).join(chosen, same_row, "left_semi")
-    return kept.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
+    own, chosen_id, chosen_hash = (free_name(documents, name) for name in ("text_hash", "chosen", "chosen_hash"))
+    chosen = first.select(F.col("first.doc_id").alias(chosen_id), F.col("first.text_hash").alias(chosen_hash))
+    same_row = F.col("doc_id").eqNullSafe(F.col(chosen_id)) & (F.col(own) == F.col(chosen_hash))
+    kept = documents.withColumn(own, F.xxhash64("text")).join(chosen, same_row, "left_semi")
+    return kept.dropDuplicates(["doc_id", own]).drop(own)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ class Encoder:
     """Encodes texts piece by piece, so that a piece met before costs a lookup.
 
     White space never joins a token of these vocabularies, and a mark after a letter
-    begins a new one. Cutting there leaves the ids as those of the whole text.
+    begins a new one. Cutting there leaves the ids as those of the whole text. The capital I
+    with a dot (U+0130) is the exception: in lower case it ends in a mark of its own.
     """
 
     def __init__(self, vocabulary: str):
@@ -97,7 +98,7 @@ class Encoder:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         # The vocabulary ignores case, but not in names of special tokens such as <|endoftext|>.
         plain = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
-        pieces, starts = split_words(pc.replace_substring_regex(plain, r"(\p{L})([.,;:!?])", r"\1 \2"))
+        pieces, starts = split_words(pc.replace_substring_regex(plain, r"([^\P{L}\x{130}])([.,;:!?])", r"\1 \2"))
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
