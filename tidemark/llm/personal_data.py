@@ -36,7 +36,7 @@ KINDS = [
 BASE = ("email", "ip", "card", "phone")
 ACCEPTED = 0.9  # probability from which a looser candidate counts
 CONTEXT = 40  # characters before a candidate that labelers read
-BELIEF = 4  # weight of what is assumed of labelers, as a multiple of the votes they cast
+BELIEF = 10  # votes that weigh as much as what is assumed of a labeler
 
 # Gazetteers: frequent first names, top-level domains and calling codes.
 FIRST_NAMES = ("Anna|Ana|Carlos|Carmen|Claire|David|Elena|Emma|Hans|James|Jan|Jean|John|José|Juan|Julia|Karl|Laura|Lucas|"
@@ -55,14 +55,27 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, digit: total + F.coalesce(digit, F.lit(0))) % 10 == 0
 
 
+def _bank_check(account: Column) -> Column:
+    """Whether an IBAN's check digits are right: read as a number with its first four characters last, it leaves 1 modulo 97."""
+    plain = F.replace(account, F.lit(" "))
+    places = F.split(F.concat(F.substring(plain, 5, 64), F.substring(plain, 1, 4)), "")
+
+    def add(rest: Column, place: Column) -> Column:
+        return F.when(place >= "A", rest * 100 + F.ascii(place) - 55).when(place != "", rest * 10 + F.ascii(place) - 48).otherwise(rest) % 97
+
+    return F.aggregate(places, F.lit(0), add) == 1
+
+
 def _valid() -> Column:
-    """Whether a match of one of the base kinds passes its format's checks."""
+    """Whether a match passes its format's checks. A name has none."""
     digits = F.regexp_replace("value", "[^0-9]", "")
     size, kind = F.char_length(digits), F.col("kind")
     return (F.when(kind == "email", True)
             .when(kind == "ip", F.col("value").rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])?(?:\.|\z)){4}"))
             .when(kind == "card", F.when(size.between(14, 19), _luhn(digits)).otherwise(False))
-            .when(kind == "phone", size.between(10, 15)).otherwise(False))
+            .when(kind == "phone", size.between(10, 15))
+            .when(kind == "id", ~F.col("value").rlike("^(000|666|9)|-00-|-0000"))
+            .when(kind == "iban", _bank_check(F.col("value"))).otherwise(False))
 
 
 def _votes() -> list[Column]:
@@ -72,9 +85,7 @@ def _votes() -> list[Column]:
     def vote(yes: Column, no: Column) -> Column:
         return F.when(yes, 1).when(no, 0).otherwise(-1)
 
-    form = F.when(kind.isin(*BASE), F.col("valid").cast("int")).when(
-        kind == "id", vote(~value.rlike("^(000|666|9)|-00-|-0000"), F.lit(True))).when(
-        kind == "name", 1).otherwise(-1)
+    form = F.when(kind == "name", 1).otherwise(F.col("valid").cast("int"))
     listed = (F.when(kind == "email", vote(value.rlike(rf"(?i)\.({DOMAINS})\z"), F.lit(True)))
               .when(kind == "ip", vote(~value.rlike(r"^(0|10|127|192\.168|255)\."), F.lit(True)))
               .when(kind == "card", vote(value.rlike("^(3[47]|4|5[1-5]|6011|65)"), F.lit(True)))
@@ -95,30 +106,28 @@ def _features() -> list[Column]:
 def label_chances(votes: Sequence[tuple[tuple[int, ...], int]], rounds: int = 30) -> dict[tuple[int, ...], float]:
     """Probability of a true label for each combination of votes, by expectation-maximisation.
 
-    ``votes`` has combinations and their counts. Each labeler's rates of agreeing with a
-    true and with a false label are estimated together with the share of true ones. Labelers
-    are assumed to be right four times in five, which keeps a label that nearly all
-    candidates share from deciding what the votes mean.
+    ``votes`` has combinations and their counts. How often each labeler says yes to a true and
+    to a false candidate is estimated from how it agrees with the others. Before that it is
+    assumed to be right four times in five, which a few votes outweigh. A labeler that always says the same
+    cannot be judged by its votes and keeps the assumption. True and false candidates
+    are taken to be equally likely; else a vote that all share would prove itself.
     """
     width = len(votes[0][0]) if votes else 0
-    right, wrong, prior = [0.8] * width, [0.2] * width, 0.5
+    right, wrong = [0.8] * width, [0.2] * width
+    judged = [i for i in range(width) if {0, 1} <= {v[i] for v, _ in votes}]
     chances: dict[tuple[int, ...], float] = {}
     for _ in range(rounds):
         for vote, _ in votes:
-            yes, no = math.log(prior), math.log(1 - prior)
+            yes = no = 0.0
             for i, v in enumerate(vote):
                 if v >= 0:
                     yes += math.log(right[i] if v else 1 - right[i])
                     no += math.log(wrong[i] if v else 1 - wrong[i])
             chances[vote] = 1 / (1 + math.exp(max(-500.0, min(500.0, no - yes))))
-        total = sum(n for _, n in votes)
-        belief = 5 + BELIEF * total
-        prior = (belief / 2 + sum(n * chances[v] for v, n in votes)) / (belief + total)
-        for i in range(width):
+        for i in judged:
             cast = [(v[i], n * chances[v], n * (1 - chances[v])) for v, n in votes if v[i] >= 0]
-            belief = 5 + BELIEF * sum(t + f for _, t, f in cast)
-            right[i] = (0.8 * belief + sum(t for v, t, _ in cast if v)) / (belief + sum(t for _, t, _ in cast))
-            wrong[i] = (0.2 * belief + sum(f for v, _, f in cast if v)) / (belief + sum(f for _, _, f in cast))
+            right[i] = (0.8 * BELIEF + sum(t for v, t, _ in cast if v)) / (BELIEF + sum(t for _, t, _ in cast))
+            wrong[i] = (0.2 * BELIEF + sum(f for v, _, f in cast if v)) / (BELIEF + sum(f for _, _, f in cast))
     return chances
 
 
