@@ -803,3 +803,27 @@ SELECT scan_id, page, record_index, s.entity_name, ticket_id, is_backfill, since
 FROM scanned s JOIN c ON c.entity_name = s.entity_name
 WHERE sold_at > since_used AND sold_at <= TIMESTAMP '2025-11-01 00:00:00'
 """
+
+_ENTITY_TICKETS = _SCANS + f"""
+, tickets AS (
+  SELECT entity_name, ticket_id, r ->> '$.event_id' AS event_id, r ->> '$.event_name' AS event_name, r ->> '$.venue' AS venue,
+         r ->> '$.category' AS category, r ->> '$.status' AS ticket_status,
+         {_PRICE_OF.replace("{t}", "(r ->> '$.price')")} AS price, {_TS_OF.replace("{t}", "(r ->> '$.purchase_timestamp')")} AS sold_on
+  FROM scanned WHERE ticket_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY entity_name, ticket_id ORDER BY scan_id DESC, page DESC, record_index DESC) = 1)
+"""
+
+API_REVENUE_STREAM_SQL = _ENTITY_TICKETS + f"""
+SELECT entity_name, CAST(sold_on AS DATE) AS revenue_date, event_id, event_name, category, count(*) AS total_tickets,
+       CAST(sum(price) AS DECIMAL(20,2)) AS total_revenue,
+       {_ROUNDED_MEAN} AS avg_ticket_price
+FROM tickets WHERE ticket_status NOT IN ('cancelled', 'refunded') GROUP BY ALL
+"""
+
+UNIFIED_EVENT_SALES_SQL = _ENTITY_TICKETS + """
+SELECT min(event_name) AS event_name, min(venue) AS venue,
+       list_sort(list(DISTINCT split_part(entity_name, '.', 1))) AS source_platforms,
+       count(*) FILTER (ticket_status NOT IN ('cancelled', 'refunded')) AS total_tickets,
+       CAST(sum(price) FILTER (ticket_status NOT IN ('cancelled', 'refunded')) AS DECIMAL(20,2)) AS total_revenue
+FROM tickets WHERE event_name IS NOT NULL GROUP BY lower(trim(event_name, ' ')), lower(trim(venue, ' '))
+"""
