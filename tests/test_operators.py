@@ -18,6 +18,7 @@ from tidemark.operators.aggregates import batch_row_counts
 from tidemark.operators.dedup import latest_per_key, sequence_numbers, surrogate_keys
 from tidemark.operators.merge import high_water_filter, merge_insert_new, merge_upsert
 from tidemark.operators.pagination import paginate
+from tidemark.plans.orchestration import cursor_history
 from tidemark.operators.quality import Rule, check_unique, contract_report, mark_run, require_passed_run
 from tidemark.operators.state import advance_watermarks, batch_readiness, register_batches, update_batch_status
 from tidemark.plans.extract import page_outcomes
@@ -194,6 +195,12 @@ def test_pagination_bounds(spark):
     page = paginate(df, "ts", T0, T0 + dt.timedelta(minutes=7), [F.col("ts"), F.col("id")], page=2, per_page=3)
     assert [(r.id, r.page_pos, r.total, r.total_pages, r.has_more) for r in page.collect()] == [
         (4, 1, 7, 3, True), (5, 2, 7, 3, True), (6, 3, 7, 3, True)]
+    uneven = [(i, T0 + dt.timedelta(seconds=i // 9 * (i % 5))) for i in range(60)]  # some times are shared by many rows
+    many = spark.createDataFrame(uneven, "id int, ts timestamp_ntz").coalesce(1)
+    ordered = [i for i, _ in sorted(uneven, key=lambda row: (row[1], row[0]))]
+    for number in (1, 4, 9, 10):
+        found = paginate(many, "ts", None, T0 + dt.timedelta(hours=1), [F.col("ts"), F.col("id")], page=number, per_page=7)
+        assert [r.id for r in found.orderBy("page_pos").collect()] == ordered[7 * number - 7 : 7 * number]
     empty = paginate(df.limit(0), "ts", None, T0, [F.col("ts")], page=1, per_page=50)
     assert empty.count() == 0
     with pytest.raises(ValueError):
@@ -335,3 +342,17 @@ def test_a_batch_with_one_unreadable_file_stays_failed(spark, tmp_path, order):
     row = read_snapshot(spark, audit).first()
     assert row.status == "FAILED" and "2.json" in row.error_message
     assert loader.bronze().count() == 1
+
+
+def test_cursor_history_over_several_ranges(spark):
+    # One busy entity: its proposals fill all ranges.
+    steps = [(i, "busy", "b", (T0 + dt.timedelta(minutes=i * 37 % 101)).isoformat(), T0 + dt.timedelta(seconds=i)) for i in range(100)]
+    proposals = spark.createDataFrame(steps, "proposal_id long, entity_name string, batch_id string, proposed_watermark string, proposed_at timestamp_ntz")
+    audit = spark.createDataFrame([("b", "BRONZE_COMPLETE")], "batch_id string, status string")
+    marks = spark.createDataFrame([("busy", (T0 + dt.timedelta(minutes=20)).isoformat())], "entity_name string, last_watermark string")
+    cursor, expected = (T0 + dt.timedelta(minutes=20)).isoformat(), []
+    for number, _, _, proposed, _ in steps:
+        moved = dt.datetime.fromisoformat(proposed) > dt.datetime.fromisoformat(cursor)
+        cursor = proposed if moved else cursor
+        expected.append((number, "busy", moved, cursor))
+    assert [tuple(row) for row in cursor_history(marks, proposals, audit).orderBy("proposal_id").collect()] == expected

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,7 +26,7 @@ from tidemark.operators.state import (
     register_batches,
     update_batch_status,
 )
-from tidemark.session import scratch_dir
+from tidemark.session import checkpoint_root, scratch_dir
 from tidemark.sources.tables import read_table, write_snapshot
 
 STATE_NOW = dt.datetime(2025, 11, 1)
@@ -128,7 +129,12 @@ def advance_cursors_after_load_job(spark: SparkSession, tables_dir: str) -> Data
 def cursor_history(watermarks: DataFrame, proposals: DataFrame, audit: DataFrame) -> DataFrame:
     """Replay applicable proposals per entity in (proposed_at, proposal_id)
     order: a proposal moves the cursor when it is later than every earlier
-    position (or there is none); ``cursor_after`` is the cursor text after it."""
+    position (or there is none); ``cursor_after`` is the cursor text after it.
+
+    Proposals are dealt over ranges in that order. Each range is replayed by itself, from
+    where the ranges before it left the cursor, so a busy entity is spread over many tasks.
+    """
+    spark, order = proposals.sparkSession, ["proposed_at", "proposal_id"]
     complete = audit.filter(F.col("status") == "BRONZE_COMPLETE").select("batch_id").distinct()
     applicable = (
         proposals.join(complete, "batch_id", "left_semi")
@@ -138,18 +144,33 @@ def cursor_history(watermarks: DataFrame, proposals: DataFrame, audit: DataFrame
     start = watermarks.select(
         "entity_name", F.col("last_watermark").alias("_start_text"), cursor_instant("last_watermark").alias("_start")
     )
-    steps = applicable.join(start, "entity_name", "left")
-    order = Window.partitionBy("entity_name").orderBy("proposed_at", "proposal_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    before = F.greatest(F.max("_instant").over(earlier), F.col("_start"))
-    moved = before.isNull() | (F.col("_instant") > before)
-    with_moves = steps.withColumn("moved", moved)
-    holder = F.last(F.when(F.col("moved"), F.col("proposed_watermark")), ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return with_moves.select(
-        "proposal_id", "entity_name", "moved", F.coalesce(holder, F.col("_start_text")).alias("cursor_after")
+    checkpoint_root(spark)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from a sample, so all steps must read the same ranges.
+    steps = (
+        applicable.join(start, "entity_name", "left")
+        .repartitionByRange(ranges, "entity_name", *order)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
     )
+    within = Window.partitionBy("_range", "entity_name").orderBy(*order)
+    reached = _from_earlier_ranges(steps, F.max("_instant"), F.max, "_reached")
+    before = F.greatest(F.max("_instant").over(within.rowsBetween(Window.unboundedPreceding, -1)), "_reached", "_start")
+    moves = reached.withColumn("moved", before.isNull() | (F.col("_instant") > before)).withColumn(
+        "_text", F.when(F.col("moved"), F.col("proposed_watermark")))
+    last_text = F.max_by("_text", F.when(F.col("moved"), F.struct(*order)))
+    held = _from_earlier_ranges(moves, last_text, lambda text: F.last(text, ignorenulls=True), "_held")
+    holder = F.last("_text", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    return held.select("proposal_id", "entity_name", "moved", F.coalesce(holder, "_held", "_start_text").alias("cursor_after"))
+
+
+def _from_earlier_ranges(steps: DataFrame, of_range: Column, combine: Callable[[str], Column], name: str) -> DataFrame:
+    """Add what an entity's earlier ranges come to: ``of_range`` of each, combined. There is one value a range and entity."""
+    earlier = Window.partitionBy("_entity").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = steps.groupBy(F.col("_range").alias("_part"), F.col("entity_name").alias("_entity")).agg(of_range.alias("_value"))
+    carried = parts.select("_part", "_entity", combine("_value").over(earlier).alias(name))
+    same = (F.col("_range") == F.col("_part")) & F.col("entity_name").eqNullSafe(F.col("_entity"))
+    return steps.join(carried, same).drop("_part", "_entity")
 
 
 def cursor_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
