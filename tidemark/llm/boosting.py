@@ -30,16 +30,17 @@ def score(trees: Trees, rows: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-total))
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, monotone: np.ndarray, trees: int = 60, depth: int = 3,
-        rate: float = 0.2, bins: int = 48, penalty: float = 5.0) -> Trees:
+def fit(rows: np.ndarray, labels: np.ndarray, monotone: np.ndarray, weights: np.ndarray | None = None,
+        trees: int = 60, depth: int = 3, rate: float = 0.2, bins: int = 48, penalty: float = 5.0) -> Trees:
     """Fit trees by Newton steps on the logistic loss.
 
     ``monotone`` has +1, -1 or 0 for each feature: the score never falls, never
-    rises, or is free as that feature grows. With no rows, or one label only, the
-    model returns that constant.
+    rises, or is free as that feature grows. A row counts as often as its weight says,
+    once by default. With no rows, or one label only, the model returns that constant.
     """
+    weights = np.ones(len(labels)) if weights is None else weights
     inner = 2**depth - 1
-    mean = (labels.sum() + 1) / (len(labels) + 2)
+    mean = (labels @ weights + 1) / (weights.sum() + 2)
     base = float(np.log(mean / (1 - mean)))
     feature = np.zeros((trees, inner), dtype=np.int64)
     threshold = np.full((trees, inner), np.inf)
@@ -52,7 +53,7 @@ def fit(rows: np.ndarray, labels: np.ndarray, monotone: np.ndarray, trees: int =
     margin = np.full(len(rows), base)
     for tree in range(trees):
         chance = 1 / (1 + np.exp(-margin))
-        slope, curve = labels - chance, chance * (1 - chance)
+        slope, curve = weights * (labels - chance), weights * chance * (1 - chance)
         node = np.zeros(len(rows), dtype=np.int64)
         limits = {0: (-np.inf, np.inf)}
         for here in range(inner):

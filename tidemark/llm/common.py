@@ -54,18 +54,21 @@ def fold(key: str, folds: int) -> Column:
 
 
 def training_sample(labelled: DataFrame, label: str, key: str, bound: int) -> DataFrame:
-    """About ``bound`` rows of each label value, or all rows of rarer values.
+    """About ``bound`` rows of each label value, or all rows of rarer values, with a ``weight``.
 
-    Rows are chosen by a hash of their key, so a rerun takes the same ones. The
-    number of label values must be small. Rows without a label are left out.
+    Weights restore the label values' true shares and are 1 on average, so a model learns the
+    same balance from a small table, taken whole, as from a large one. Rows are chosen by a
+    hash of their key, so a rerun takes the same ones. The number of label values must be
+    small. Rows without a label are left out.
     """
     labelled = labelled.where(F.col(label).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(label).count().collect()}
+    kept = sum(min(bound, size) for size in sizes.values()) / max(sum(sizes.values()), 1)
     share = F.lit(0.0)
     for value, size in sizes.items():
         share = F.when(F.col(label) == F.lit(value), min(1.0, bound / size)).otherwise(share)
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key).cast("string")), F.lit(1 << 30)) / (1 << 30)
-    return labelled.where(draw < share)
+    return labelled.where(draw < share).withColumn("weight", kept / share)
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],

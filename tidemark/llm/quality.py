@@ -67,13 +67,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, bound: int = LABELLED_R
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [statistics(text)[1] for text in batch.column("text").to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.list_(pa.float64()))],
-                                          ["quality", "features"])
+        return pa.RecordBatch.from_arrays(
+            [batch.column("quality"), batch.column("weight"), pa.array(rows, pa.list_(pa.float64()))],
+            ["quality", "weight", "features"])
 
-    rows = map_batches(sample.select("quality", "text"), features, "quality int, features array<double>").collect()
+    rows = map_batches(sample.select("quality", "weight", "text"), features,
+                       "quality int, weight double, features array<double>").collect()
     table = np.array([r.features for r in rows]).reshape(len(rows), len(MONOTONE))
-    order = np.lexsort(table.T)  # the same trees whatever order the tasks end in
-    return boosting.fit(table[order], np.array([r.quality for r in rows], dtype=float)[order], MONOTONE)
+    labels, weights = np.array([(r.quality, r.weight) for r in rows], dtype=float).reshape(len(rows), 2).T
+    order = np.lexsort((labels, *table.T))  # the same trees whatever order the tasks end in
+    return boosting.fit(table[order], labels[order], MONOTONE, weights[order])
 
 
 def _verdicts(texts: pa.Array, trees: boosting.Trees) -> list[np.ndarray]:

@@ -41,8 +41,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[flat >= 0], np.repeat(text, 4)[flat >= 0]
 
 
-def learn_weights(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> np.ndarray:
-    """FTRL-proximal over (distinct buckets, label) examples; the last weight is the bias."""
+def learn_weights(examples: list[tuple[np.ndarray, int, float]], passes: int = PASSES) -> np.ndarray:
+    """FTRL-proximal over examples of (distinct buckets, label, how much it counts); the last weight is the bias."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -52,10 +52,10 @@ def learn_weights(examples: list[tuple[np.ndarray, int]], passes: int = PASSES)
     order = np.random.default_rng(7)
     for _ in range(passes):
         for number in order.permutation(len(examples)):
-            buckets, label = examples[number]
+            buckets, label, counts = examples[number]
             at = np.append(buckets, BUCKETS)
             now = weights(at)
-            slope = 1 / (1 + np.exp(-np.clip(now.sum(), -30, 30))) - label
+            slope = counts * (1 / (1 + np.exp(-np.clip(now.sum(), -30, 30))) - label)
             z[at] += slope - (np.sqrt(n[at] + slope**2) - np.sqrt(n[at])) / RATE * now
             n[at] += slope**2
     return weights(slice(None))
@@ -74,18 +74,18 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, bound: int = LEARNED
         cuts = np.searchsorted(text, np.arange(1, len(batch)))
         rows = [np.unique(part) for part in np.split(buckets, cuts)][: len(batch)]
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("toxic"), pa.array(rows, pa.list_(pa.int64()))],
-            ["doc_id", "toxic", "buckets"])
+            [batch.column("doc_id"), batch.column("toxic"), batch.column("weight"), pa.array(rows, pa.list_(pa.int64()))],
+            ["doc_id", "toxic", "weight", "buckets"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "toxic")),
+        rows = [row for batch in batches for row in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "toxic", "weight")),
                                                         batch.column("buckets").to_numpy(zero_copy_only=False))]
         rows.sort(key=lambda row: row[0])  # the same order on every run
-        found = learn_weights([(buckets, toxic) for _, toxic, buckets in rows])
+        found = learn_weights([(buckets, toxic, weight) for _, toxic, weight, buckets in rows])
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["bucket", "weight"])
 
-    found = (map_batches(sample, prepare, "doc_id long, toxic int, buckets array<long>").repartition(1)
+    found = (map_batches(sample, prepare, "doc_id long, toxic int, weight double, buckets array<long>").repartition(1)
              .mapInArrow(learn, "bucket long, weight double").toPandas())
     weights = np.zeros(BUCKETS + 1, dtype=np.float32)
     weights[found["bucket"]] = found["weight"]
