@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.plans.silver_columns import add_payload_columns
 from tidemark.plans.tickets import gold_fact_revenue, silver_fact_tickets, update_revenue, update_silver
 from tidemark.session import scratch_dir
 from tidemark.sources import tables
@@ -67,6 +68,33 @@ def test_a_one_ticket_update_rewrites_one_part_and_its_days(spark):
     assert after.read(spark, []).isEmpty()
 
 
+def with_seat(records, seat):
+    """The records with a seat in their payloads."""
+    return records.withColumn("ticket_data", F.concat(F.expr("left(ticket_data, length(ticket_data) - 1)"), F.lit(f', "seat": {seat}}}')))
+
+
+def test_added_columns_are_filled_and_kept_up(spark):
+    root = scratch_dir(spark, "columns")
+    silver, revenue = f"{root}/silver", f"{root}/revenue"
+    sold = [("A", 1, 1.0, "confirmed"), ("B", 2, 2.0, "confirmed")]
+    early = with_seat(landed(spark, sold, 1), '"old"').union(with_seat(landed(spark, sold[:1], 2), '"12F"')).union(landed(spark, sold[1:], 2))
+    before = update_silver(early, silver)
+    days = update_revenue(spark, None, before, revenue)
+    skipped = with_seat(landed(spark, [("A", 1, 9.0, "confirmed")], 2), '"late"').withColumn("batch_id", F.lit("b9"))
+    added = add_payload_columns(early.union(skipped), silver, ["seat"])  # Silver never took the skipped record
+    seats = {row.ticket_id: row.seat for row in added.read(spark).collect()}
+    assert seats == {"A": "12F", "B": None}
+    assert same(added.read(spark).drop("seat"), before.read(spark)) and "seat" not in before.read(spark).columns
+    assert update_revenue(spark, before, added, revenue).parts == days.parts
+    assert add_payload_columns(early, silver, ["seat"]).version == added.version
+    later = with_seat(landed(spark, [("B", 2, 3.0, "confirmed"), ("C", 3, 1.0, "confirmed")], 3), "[1, 2]")
+    after = update_silver(early.union(later), silver)
+    assert {row.ticket_id: row.seat for row in after.read(spark).collect()} == {"A": "12F", "B": "[1,2]", "C": "[1,2]"}
+    assert same(update_revenue(spark, added, after, revenue).read(spark), gold_fact_revenue(after.read(spark)))
+    with pytest.raises(ValueError):
+        add_payload_columns(early, f"{root}/missing", ["seat"])
+
+
 def test_an_update_without_rows_keeps_all_parts(spark):
     table = scratch_dir(spark, "parts") + "/silver"
     first = update_silver(landed(spark, [("A", 1, 1.0, "confirmed")], 1), table)

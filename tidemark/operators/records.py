@@ -108,10 +108,13 @@ TICKET_PROJECTION = {
 }
 
 
-def type_ticket_text(df: DataFrame, text_col: str, strict_casts: bool = True, drop_text: bool = True) -> DataFrame:
+def type_ticket_text(df: DataFrame, text_col: str, strict_casts: bool = True, drop_text: bool = True,
+                     added: Sequence[str] = ()) -> DataFrame:
     """The ten ticket fields typed from a JSON record text column (see
-    ``variant_project``); the payload's ``status`` becomes ``ticket_status``."""
-    typed = variant_project(df, text_col, TICKET_PROJECTION, strict=strict_casts)
+    ``variant_project``); the payload's ``status`` becomes ``ticket_status``. Members
+    named in ``added`` follow as text."""
+    fields = TICKET_PROJECTION | {name: (name, "string") for name in added}
+    typed = variant_project(df, text_col, fields, strict=strict_casts)
     return typed.drop(text_col) if drop_text else typed
 
 

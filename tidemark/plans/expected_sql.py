@@ -64,6 +64,16 @@ FROM (SELECT DISTINCT event_id, event_name, venue FROM ({SILVER_FACT_TICKETS_SQL
 
 SILVER_FACT_TICKETS_INCREMENTAL_SQL = SILVER_FACT_TICKETS_SQL
 
+# The seat and promotion code come from the same record as the ticket's other columns.
+_NEW_FIELDS = r"""
+SELECT json_extract_string(ticket_data, '$.ticket_id') AS ticket_id, json_extract_string(ticket_data, '$.seat') AS seat,
+       json_extract_string(ticket_data, '$.promo_code') AS promo_code
+FROM raw_tickets WHERE json_extract_string(ticket_data, '$.ticket_id') IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY json_extract_string(ticket_data, '$.ticket_id')
+        ORDER BY loaded_at DESC, source_file DESC NULLS LAST, record_pos DESC, batch_id DESC NULLS LAST) = 1
+"""
+ADD_SILVER_COLUMNS_SQL = f"SELECT s.*, n.seat, n.promo_code FROM ({SILVER_FACT_TICKETS_SQL}) s JOIN ({_NEW_FIELDS}) n USING (ticket_id)"
+
 DAILY_STATUS_COUNTS_SQL = f"""
 SELECT CAST(purchase_timestamp AS DATE) AS purchase_date, ticket_status, count(*) AS tickets,
        CAST(sum(price) AS DECIMAL(20,2)) AS value

@@ -8,6 +8,7 @@ revenue by event and category.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,25 +74,33 @@ MODEL_RULES = [
 DIM_BUILD_TIME = dt.datetime(2025, 11, 1)
 
 
-def typed_versions(bronze: DataFrame, strict_casts: bool = True) -> DataFrame:
-    """Every keyed Bronze row with its payload typed, lineage kept."""
+def typed_versions(bronze: DataFrame, strict_casts: bool = True, added: Sequence[str] = ()) -> DataFrame:
+    """Every keyed Bronze row with its payload typed, lineage kept, and its ``added`` fields as text."""
     typed = type_ticket_text(
         bronze.select("ticket_data", "batch_id", "loaded_at", "source_file", "record_pos"),
         "ticket_data",
         strict_casts=strict_casts,
+        added=added,
     )
     return drop_missing_keys(typed, ["ticket_id"])
 
 
-def silver_fact_tickets(bronze: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def added_columns(silver: DataFrame | None) -> list[str]:
+    """Payload fields that this Silver has besides its usual columns."""
+    return [name for name in silver.columns if name not in SILVER_COLUMNS] if silver else []
+
+
+def silver_fact_tickets(bronze: DataFrame, existing: DataFrame | None = None, added: Sequence[str] = ()) -> DataFrame:
     """Typed tickets, one row per ticket_id: its most recently loaded version.
 
     With ``existing`` (a previous Silver), only Bronze rows loaded after its
     newest row are read, and they are upserted into it by ticket_id. A price or
-    purchase time that cannot be typed fails the job.
+    purchase time that cannot be typed fails the job. Payload fields named in ``added``,
+    and those that ``existing`` has already, follow as text columns.
     """
+    added = [*dict.fromkeys([*added_columns(existing), *added])]
     fresh = high_water_filter(bronze, existing, "loaded_at")
-    latest = latest_per_key(typed_versions(fresh), ["ticket_id"], newest_first()).select(*SILVER_COLUMNS)
+    latest = latest_per_key(typed_versions(fresh, added=added), ["ticket_id"], newest_first()).select(*SILVER_COLUMNS, *added)
     return merge_upsert(existing, latest, ["ticket_id"])
 
 
@@ -99,13 +108,15 @@ def update_silver(bronze: DataFrame, table: str, tag: str | None = None) -> Snap
     """Upsert the Bronze rows loaded after Silver's newest row into the table ``table``.
 
     Only the parts that have such tickets are rewritten; the new snapshot shares the others
-    with the one before. If another writer commits in the meantime, it starts again.
+    with the one before. If another writer commits in the meantime, it starts again. Columns
+    added by ``add_payload_columns`` are kept up as well.
     """
     while True:
         base = snapshot(bronze.sparkSession, table)
-        fresh = high_water_filter(bronze, base.read(bronze.sparkSession) if base else None, "loaded_at")
+        silver = base.read(bronze.sparkSession) if base else None
+        fresh = high_water_filter(bronze, silver, "loaded_at")
         try:
-            return upsert_parts(silver_fact_tickets(fresh), "ticket_id", table, base, tag)
+            return upsert_parts(silver_fact_tickets(fresh, added=added_columns(silver)), "ticket_id", table, base, tag)
         except TableMoved:
             continue
 
@@ -121,7 +132,7 @@ def update_revenue(spark: SparkSession, before: Snapshot | None, after: Snapshot
         revenue = gold_fact_revenue(after.read(spark)).withColumn("_day", F.col("revenue_date"))
         return replace_parts(revenue, "_day", table, None, snapshot(spark, table), str(after.version))
     changed = [part for part, folder in after.parts.items() if before.parts.get(part) != folder]
-    old, new = before.read(spark, changed), after.read(spark, changed)
+    old, new = (state.read(spark, changed).select(*SILVER_COLUMNS) for state in (before, after))
     new = new.exceptAll(old).unionByName(old.exceptAll(new))
     day = F.to_date("purchase_timestamp")
     days = [row[0] for row in new.select(day).distinct().collect()]  # a table has few days, whatever its size

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -156,9 +156,14 @@ def replace_parts(rows: DataFrame, part: str, table_path: str, touched: Iterable
     return committed
 
 
+def key_part(key: str) -> Column:
+    """The part of a row in a table kept in parts by a hash of ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+
+
 def upsert_parts(rows: DataFrame, key: str, table_path: str, base: Snapshot | None, tag: str | None = None) -> Snapshot:
     """Commit ``base`` with ``rows`` (unique by ``key``) upserted; only parts that have such keys are rewritten."""
-    spark, part = rows.sparkSession, F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+    spark, part = rows.sparkSession, key_part(key)
     placed = rows.withColumn("_part", part).persist()
     try:
         touched = [row[0] for row in placed.select("_part").distinct().collect()]
