@@ -6,11 +6,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.quality import Rule, contract_report
+from tidemark.plans.changed_contracts import report_on_changes
 from tidemark.plans.silver_columns import add_payload_columns
 from tidemark.plans.tickets import gold_fact_revenue, silver_fact_tickets, update_revenue, update_silver
 from tidemark.session import scratch_dir
 from tidemark.sources import tables
-from tidemark.sources.tables import TableMoved, read_snapshot, snapshot, update_table, write_snapshot
+from tidemark.sources.tables import TableMoved, key_part, read_snapshot, snapshot, update_table, write_snapshot
 from tidemark.streaming.tables import SilverStream
 
 T0 = dt.datetime(2026, 1, 1)
@@ -95,6 +97,25 @@ def test_added_columns_are_filled_and_kept_up(spark):
         add_payload_columns(early, f"{root}/missing", ["seat"])
 
 
+def test_contracts_are_checked_in_changed_parts_only(spark, monkeypatch):
+    root = scratch_dir(spark, "contracts")
+    rules = [Rule("t", "id", "unique"), Rule("t", "id", "not_null"), Rule("t", "kind", "accepted_values", ("a", "b"))]
+    rows = spark.createDataFrame([(f"K{i}", "a") for i in range(50)] + [("K1", "x"), ("K1", None), (None, "b"), (None, "b")], "id string, kind string")
+    placed = rows.withColumn("_part", key_part("id"))
+    first = tables.replace_parts(placed, "_part", f"{root}/t", None, None)
+    part = placed.filter("id = 'K1'").first()["_part"]
+    mended = placed.filter((F.col("_part") == part) & (F.col("kind") == "a")).union(placed.filter(f"id = 'K2' AND _part = {part}"))
+    second = tables.replace_parts(mended, "_part", f"{root}/t", [part], first)
+    read, original = [], tables.Snapshot.read
+    monkeypatch.setattr(tables.Snapshot, "read", lambda self, spark, parts=None: read.append(parts) or original(self, spark, parts))
+    for state in (first, second, second):
+        found = report_on_changes(spark, state, key_part("id"), rules, f"{root}/counts", "id")
+        assert same(found, contract_report(spark, {"t": original(state, spark)}, rules))
+    assert [parts for parts in read if parts is not None] == [list(first.parts), [str(part)], []]
+    with pytest.raises(ValueError):
+        report_on_changes(spark, second, key_part("id"), [Rule("t", "kind", "unique")], f"{root}/other", "id")
+
+
 def test_an_update_without_rows_keeps_all_parts(spark):
     table = scratch_dir(spark, "parts") + "/silver"
     first = update_silver(landed(spark, [("A", 1, 1.0, "confirmed")], 1), table)
