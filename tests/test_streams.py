@@ -163,3 +163,14 @@ def test_envelope_scan_over_a_stage(spark):
         "t/batch_id=b1/b.json": (False, None, None),
         "t/adhoc/c.json": (True, "array", None),
     }
+
+
+def test_the_notes_of_a_load_have_one_file_for_each_part(spark):
+    root = scratch_dir(spark, "test-notes")
+    files = spark.range(0, 60, 1, 6).select(
+        F.format_string("t/batch_id=b%d/a.json", "id").alias("file_path"), F.lit(json.dumps({"data": [rec("K1")]})).alias("content"),
+        F.lit(T0).cast("timestamp_ntz").alias("modified_at"))
+    BronzeLoader(spark, f"{root}/bronze", f"{root}/audit", clock=Clock()).append(files)
+    notes = spark.read.parquet(f"{root}/bronze_files")
+    assert notes.count() == 60
+    assert notes.select("_metadata.file_path").distinct().count() == notes.select("part").distinct().count()

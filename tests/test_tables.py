@@ -10,7 +10,7 @@ from tidemark.operators.quality import Rule, contract_report
 from tidemark.plans.changed_contracts import report_on_changes
 from tidemark.plans.silver_columns import add_payload_columns
 from tidemark.plans.tickets import gold_fact_revenue, silver_fact_tickets, update_revenue, update_silver
-from tidemark.session import scratch_dir
+from tidemark.session import persist_compact, scratch_dir
 from tidemark.sources import tables
 from tidemark.sources.tables import TableMoved, key_part, read_snapshot, snapshot, update_table, write_snapshot
 from tidemark.streaming.tables import SilverStream
@@ -139,3 +139,11 @@ def test_parts_of_any_name_can_be_read(spark):
     assert [r.n for r in state.read(spark, [None]).collect()] == [2]
     assert [r.n for r in state.read(spark, [T0.date()]).collect()] == [1]
     assert state.read(spark).agg(F.sum("n")).first()[0] == 3
+
+
+def test_persisted_rows_leave_out_empty_partitions(spark):
+    counts = persist_compact(spark.range(10).groupBy(F.col("id") % 10).count())
+    try:
+        assert counts.count() == 10 and counts.rdd.getNumPartitions() == 1
+    finally:
+        counts.unpersist()
