@@ -26,6 +26,7 @@ are known by entity and run time, and loaded files and positions are skipped.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,8 +158,10 @@ class Pass:
         # A revenue table names the Silver it belongs to, in case a pass ended between the two.
         matching = before if before and revenue_before and revenue_before.tag == str(before.version) else None
         silver = after.read(self.spark)
-        built = {"dim_events": stored(gold_dim_events(silver, self.run_time), warehouse.gold("dim_events")),
-                 "fact_revenue": update_revenue(self.spark, matching, after, warehouse.gold("fact_revenue"))}
+        with ThreadPoolExecutor(2) as pool:  # neither table needs the other
+            dim_events = pool.submit(lambda: stored(gold_dim_events(silver, self.run_time), warehouse.gold("dim_events")))
+            fact_revenue = pool.submit(update_revenue, self.spark, matching, after, warehouse.gold("fact_revenue"))
+        built = {"dim_events": dim_events.result(), "fact_revenue": fact_revenue.result()}
         events, revenue = (state.read(self.spark).count() for state in built.values())
         self.note("models", silver.count(), f"{events} events, {revenue} revenue rows")
         passed = publish_if_passed(self.spark, warehouse.root, silver, built)
